@@ -44,29 +44,35 @@ class ChemistryRun:
     screened: DataFrame
 
 
+def build_chemistry(qc_results: DataFrame, qc_samples: DataFrame, results: DataFrame,
+                    analytes: DataFrame, window: DateWindow = FULL_HISTORY,
+                    rules: QCRules = DEFAULT_RULES) -> ChemistryRun:
+    """The chemistry plan over given inputs: window, deduplicate, pair, screen."""
+    qc = filter_window(qc_results, "qc_sample", window)
+    res = filter_window(results, "sample_num", window)
+    field = chem.dedup_results(res)
+    raw = chem.raw_pairs(qc, qc_samples, field, analytes, rules)
+    pairs = chem.dedup_pairs(raw, rules)
+    graded = chem.grade_pairs(pairs, rules)
+    screened = chem.route_groups(chem.override_nitrogen(graded, rules), rules)
+    return ChemistryRun(qc, qc_samples, res, field, analytes, raw, pairs, graded, screened)
+
+
 def chemistry_run(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                   rules: QCRules = DEFAULT_RULES, entered_before: dt.datetime | None = None
                   ) -> ChemistryRun:
-    """Build the chemistry plan for one window.
+    """Build the chemistry plan for one window over the lab tables in ``tables_dir``.
 
     ``entered_before`` keeps only lab rows entered at or before that time, to
     replay the state of the database at an earlier moment.
     """
     t = LabTables(spark, tables_dir)
-    qc = filter_window(t.qc_results, "qc_sample", window)
-    res = filter_window(t.results, "sample_num", window)
+    qc, res = t.qc_results, t.results
     if entered_before is not None:
         cutoff = F.lit(entered_before).cast("timestamp_ntz")
         qc = qc.where(F.col("entered_at") <= cutoff)
         res = res.where(F.col("entered_at") <= cutoff)
-    headers = t.qc_samples
-    analytes = checked_broadcast(t.analytes)
-    field = chem.dedup_results(res)
-    raw = chem.raw_pairs(qc, headers, field, analytes, rules)
-    pairs = chem.dedup_pairs(raw, rules)
-    graded = chem.grade_pairs(pairs, rules)
-    screened = chem.route_groups(chem.override_nitrogen(graded, rules), rules)
-    return ChemistryRun(qc, headers, res, field, analytes, raw, pairs, graded, screened)
+    return build_chemistry(qc, t.qc_samples, res, checked_broadcast(t.analytes), window, rules)
 
 
 # -- field results -------------------------------------------------------------------------

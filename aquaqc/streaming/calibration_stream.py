@@ -1,5 +1,75 @@
-"""Placeholder."""
+"""Update the calibration sheet as field sensor readings arrive.
 
+Readings arrive as a stream of results rows.  Only rows of the calibrated
+sensor codes are kept (the code is part of the deduplication key, so this
+loses nothing).  A sampling day is a closed unit of work: each micro-batch
+rebuilds the sheet rows of the days it touched from every reading received for
+those days and replaces them in the current sheet.
+"""
 
-def calibration_tracking_stream(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from aquaqc.config import DEFAULT_RULES, FULL_HISTORY, DateWindow, QCRules
+from aquaqc.functions.dates import filter_window, sample_date
+from aquaqc.operators import calibration as cal
+from aquaqc.operators.chemistry import dedup_results
+from aquaqc.operators.joins import null_safe_join
+from aquaqc.schemas import LAB_TABLES
+from aquaqc.streaming.state import VersionedTable
+
+RESULTS = LAB_TABLES["results"]
+
+
+def build_sheet(results: DataFrame, analytes: DataFrame, events: DataFrame, window: DateWindow,
+                rules: QCRules) -> DataFrame:
+    spark = results.sparkSession
+    readings = cal.sensor_readings(dedup_results(filter_window(results, "sample_num", window)), rules)
+    days = cal.sampling_days(readings, analytes)
+    required = cal.required_sensors(readings, cal.sensor_rule_table(spark, rules.sensors))
+    return cal.calibration_sheet(days, cal.latest_calibration(required, events), rules)
+
+
+def sheet_state(spark: SparkSession, root: str, analytes: DataFrame, events: DataFrame,
+                window: DateWindow = FULL_HISTORY, rules: QCRules = DEFAULT_RULES) -> VersionedTable:
+    empty = spark.createDataFrame([], RESULTS)
+    schema = build_sheet(empty, analytes, events, window, rules).schema
+    return VersionedTable(spark, root, RESULTS, schema)
+
+
+def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analytes: DataFrame,
+                   events: DataFrame, window: DateWindow = FULL_HISTORY,
+                   rules: QCRules = DEFAULT_RULES) -> bool:
+    """Apply one batch of results rows; returns False when it was already applied."""
+    if state.is_applied(batch_id):
+        return False
+    codes = cal.sensor_codes(rules)
+    state.append_raw(batch.where(F.col("storet_num").isin(codes)), batch_id)
+    spark = state.spark
+    new = spark.read.schema(RESULTS).parquet(f"{state.root}/raw/batch_id={batch_id}")
+    day = sample_date(F.col("sample_num"))
+    touched = filter_window(new, "sample_num", window).select(day.alias("sample_date")).distinct()
+    received = state.raw(batch_id).withColumn("__day", day)
+    rows = received.join(touched, received["__day"] == touched["sample_date"], "left_semi").drop("__day")
+    rebuilt = build_sheet(rows, analytes, events, window, rules)
+    carried = null_safe_join(state.current(), touched, ["sample_date"], "left_anti")
+    state.publish(carried.unionByName(rebuilt.select(*carried.columns)), batch_id)
+    return True
+
+
+def start_calibration_stream(readings: DataFrame, state: VersionedTable, analytes: DataFrame,
+                             events: DataFrame, checkpoint_location: str,
+                             window: DateWindow = FULL_HISTORY,
+                             rules: QCRules = DEFAULT_RULES) -> StreamingQuery:
+    """Maintain the calibration sheet over a stream of results rows."""
+    return (
+        readings.writeStream
+        .foreachBatch(lambda df, batch_id: apply_readings(
+            state, df, batch_id, analytes, events, window, rules))
+        .option("checkpointLocation", checkpoint_location)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -1,5 +1,79 @@
-"""Placeholder."""
+"""Maintain a curated field results table as new rows are entered.
 
+Each batch of entered rows is merged with the conflict-preserving
+deduplication rule.  Only the keys a batch touches are recomputed, from every
+row received so far for those keys; all other curated rows carry over.  After
+each batch the curated table equals the deduplication of all rows entered so
+far.
+"""
 
-def results_dedup_merge(spark, tables_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from aquaqc.operators.chemistry import RESULT_KEYS, dedup_results
+from aquaqc.operators.joins import null_safe_join
+from aquaqc.schemas import LAB_TABLES
+from aquaqc.session import checkpoint_dir, work_dir
+from aquaqc.sources.tables import LabTables
+from aquaqc.streaming.state import VersionedTable
+
+RESULTS_SCHEMA = LAB_TABLES["results"]
+
+
+def curated_results(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA)
+
+
+def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
+    """Merge one batch of entered rows; returns False when the batch was already applied."""
+    if store.is_applied(batch_id):
+        return False
+    store.append_raw(batch, batch_id)
+    received = store.raw(batch_id)
+    keys = store.spark.read.schema(RESULTS_SCHEMA).parquet(
+        f"{store.root}/raw/batch_id={batch_id}").select(*RESULT_KEYS).distinct()
+    touched = null_safe_join(received, keys, list(RESULT_KEYS), "left_semi")
+    carried = null_safe_join(store.current(), keys, list(RESULT_KEYS), "left_anti")
+    store.publish(carried.unionByName(dedup_results(touched)), batch_id)
+    return True
+
+
+def start_merge_stream(entered: DataFrame, store: VersionedTable,
+                       checkpoint_location: str) -> StreamingQuery:
+    """Run the merge over a stream of entered rows, one merge per micro-batch."""
+    return (
+        entered.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id))
+        .option("checkpointLocation", checkpoint_location)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def backfill(spark: SparkSession, results: DataFrame, store: VersionedTable) -> DataFrame:
+    """Replay the results history into ``store`` one entry year per batch, oldest first.
+
+    Years already applied are skipped, so an interrupted backfill resumes at
+    the next year.  Returns the curated table.
+    """
+    year = F.year("entered_at")
+    years = [r["y"] for r in results.select(year.alias("y")).distinct().orderBy("y").collect()]
+    for batch_id, y in enumerate(years):
+        cond = year.isNull() if y is None else (year == y)
+        merge_batch(store, results.where(cond), batch_id)
+    return store.current()
+
+
+def results_dedup_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Build the curated results table batch by batch from the whole results history.
+
+    Pass the same ``state_dir`` to resume an interrupted build; without one a
+    fresh state folder is used.
+    """
+    checkpoint_dir(spark)
+    root = state_dir or f"{work_dir(spark, 'curated_results')}/{uuid.uuid4().hex}"
+    return backfill(spark, LabTables(spark, tables_dir).results, curated_results(spark, root))
