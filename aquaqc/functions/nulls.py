@@ -45,6 +45,20 @@ def nulls_last_key(*cols: str) -> Column:
     return F.struct(*parts)
 
 
+def text_identity(*cols: str) -> Column:
+    """A string equal for two rows exactly when all ``cols`` are equal, NULL equal to NULL.
+
+    Each value is written as ``N`` for NULL or ``V<length>:<text>``, which keeps
+    the encoding injective for any number of columns.
+    """
+    parts = []
+    for c in cols:
+        v = F.col(c).cast("string")
+        parts.append(F.when(v.isNull(), F.lit("N")).otherwise(
+            F.concat(F.lit("V"), F.length(v).cast("string"), F.lit(":"), v)))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
 def value_identity(*cols: str) -> Column:
     """A NULL-free struct equal for two rows exactly when all ``cols`` are equal, NULL equal to NULL."""
     parts: list[Column] = []

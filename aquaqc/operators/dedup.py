@@ -19,13 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquaqc.functions.nulls import nulls_last_key, value_identity
+from aquaqc.functions.nulls import nulls_last_key, text_identity
 from aquaqc.operators.joins import null_safe_join
 
 
 def key_text_summary(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """Per key: row count and whether the rows disagree on ``texts``."""
-    ident = value_identity(*texts)
+    ident = text_identity(*texts)
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         (F.min(ident) != F.max(ident)).alias("in_conflict"),
@@ -41,7 +41,7 @@ def keep_conflicts(
     """Deduplicate ``df`` by ``keys``, keeping every row of keys whose ``texts`` disagree."""
     cols = df.columns
     order_cols = list(order_cols or [c for c in cols if c not in keys])
-    ident = value_identity(*texts)
+    ident = text_identity(*texts)
     summary = df.groupBy(*keys).agg(
         (F.min(ident) != F.max(ident)).alias("__conflict"),
         F.min(nulls_last_key(*order_cols)).alias("__least"),

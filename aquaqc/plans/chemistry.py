@@ -26,6 +26,7 @@ from aquaqc.operators.summaries import (
     fail_rates, report_rows, status_distribution as verdict_shares, verdict_counts,
     with_fail_ratio, worst_first,
 )
+from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
 
 
@@ -51,7 +52,8 @@ def build_chemistry(qc_results: DataFrame, qc_samples: DataFrame, results: DataF
     qc = filter_window(qc_results, "qc_sample", window)
     res = filter_window(results, "sample_num", window)
     field = chem.dedup_results(res)
-    raw = chem.raw_pairs(qc, qc_samples, field, analytes, rules)
+    # The pairs are written once: every later stage reads them several times.
+    raw = materialize(chem.raw_pairs(qc, qc_samples, field, analytes, rules), "raw_pairs")
     pairs = chem.dedup_pairs(raw, rules)
     graded = chem.grade_pairs(pairs, rules)
     screened = chem.route_groups(chem.override_nitrogen(graded, rules), rules)

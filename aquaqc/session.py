@@ -6,6 +6,8 @@ reliable checkpoint in the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,10 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly write ``df`` to the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later stages read the written files, so a lost
+    executor costs only its own tasks, and a plan that refers to the result
+    several times computes it once.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, '_stages')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
