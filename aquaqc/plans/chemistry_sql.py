@@ -297,3 +297,88 @@ UNIT_MISMATCH_PAIRS_SQL = f"""
 WITH {PAIRS_CTE}
 SELECT units_qc, units_field, count(*)::BIGINT AS pairs, count(DISTINCT storet_num)::BIGINT AS analytes
 FROM pairs WHERE units_qc IS DISTINCT FROM units_field GROUP BY units_qc, units_field"""
+
+COLLAPSED_BLANK_PAIRS_SQL = f"""
+WITH {RAW_PAIRS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY {', '.join(PAIR_KEYS)}
+        ORDER BY {', '.join(f'{c} ASC NULLS LAST' for c in PAIR_COLUMNS if c not in PAIR_KEYS)}) AS rn
+    FROM raw_pairs)
+SELECT loc_id, assoc_samp, storet_num, qc_type,
+       count(DISTINCT coalesce('V' || qc_sample, 'N'))::BIGINT AS n_qc_samples,
+       any_value(qc_sample) FILTER (WHERE rn = 1) AS kept_qc_sample
+FROM ranked GROUP BY loc_id, assoc_samp, storet_num, qc_type
+HAVING count(DISTINCT coalesce('V' || text_qc_value, 'N') || '|' || coalesce('V' || text_field_value, 'N')) = 1
+   AND count(DISTINCT coalesce('V' || qc_sample, 'N')) > 1"""
+
+NITROGEN_MISSING_COMPONENT_SQL = f"""
+WITH {GRADED_CTE}
+SELECT loc_id, qc_sample,
+    CASE WHEN k_code = 2 AND NOT n_present THEN 'Kjeldahl, Tot' ELSE 'NO2+NO3, Tot' END AS present_component,
+    CASE WHEN k_code = 2 AND NOT n_present THEN 'NO2+NO3, Tot' ELSE 'Kjeldahl, Tot' END AS missing_component
+FROM nitrogen
+WHERE (k_code = 2 AND NOT n_present) OR (n_code = 2 AND NOT k_present)"""
+
+_COUNTS = """count(*) FILTER (WHERE qc_failed_overall = 'Pass')::BIGINT AS pass,
+    count(*) FILTER (WHERE qc_failed_overall = 'Fail')::BIGINT AS fail,
+    (count(*) - count(*) FILTER (WHERE qc_failed_overall IN ('Pass', 'Fail')))::BIGINT AS unscored,
+    count(*) FILTER (WHERE qc_failed_overall IN ('Pass', 'Fail'))::BIGINT AS total,
+    CASE WHEN count(*) FILTER (WHERE qc_failed_overall IN ('Pass', 'Fail')) = 0 THEN NULL
+         ELSE count(*) FILTER (WHERE qc_failed_overall = 'Fail')::DOUBLE
+              / count(*) FILTER (WHERE qc_failed_overall IN ('Pass', 'Fail'))::DOUBLE END AS fail_ratio"""
+
+MONTHLY_FAIL_TREND_SQL = f"""
+WITH {SCREENED_CTE}
+SELECT qc_group, date_trunc('month', {id_date_sql('qc_sample')})::DATE AS month, {_COUNTS}
+FROM screened WHERE qc_group IN {REPORT_GROUPS_SQL} AND {id_date_sql('qc_sample')} IS NOT NULL
+GROUP BY ALL"""
+
+LAB_FAIL_RATES_SQL = f"""
+WITH {SCREENED_CTE}
+SELECT qc_group, qc_lab_id, field_lab_id, {_COUNTS}
+FROM screened WHERE qc_group IN {REPORT_GROUPS_SQL} GROUP BY qc_group, qc_lab_id, field_lab_id"""
+
+FAIL_RATE_ROLLUP_SQL = f"""
+WITH {SCREENED_CTE},
+r AS (SELECT *, substr(qc_sample, 1, 4) AS year FROM screened WHERE qc_group IN {REPORT_GROUPS_SQL})
+SELECT qc_group, loc_id, parameter, year,
+    grouping(qc_group) = 1 AS all_qc_group, grouping(loc_id) = 1 AS all_loc_id,
+    grouping(parameter) = 1 AS all_parameter, grouping(year) = 1 AS all_year, {_COUNTS}
+FROM r GROUP BY GROUPING SETS ((qc_group, loc_id, parameter, year), (qc_group, loc_id),
+    (qc_group, parameter), (qc_group, year), (qc_group), ())"""
+
+BLANK_CONTAMINATION_BY_ANALYTE_SQL = f"""
+WITH {SCREENED_CTE}
+SELECT qc_type, storet_num, parameter, substr(qc_sample, 1, 4) AS year, count(*)::BIGINT AS blanks,
+    count(*) FILTER (WHERE qc_value >= qc_loq)::BIGINT AS detected,
+    count(*) FILTER (WHERE qc_loq IS NULL)::BIGINT AS no_loq,
+    max(CASE WHEN qc_loq > 0 THEN qc_value / qc_loq END) AS max_ratio
+FROM screened WHERE qc_type IN ('FBLK', 'RNS') GROUP BY ALL"""
+
+RPD_BY_CONCENTRATION_BAND_SQL = f"""
+WITH {SCREENED_CTE}
+SELECT parameter,
+    CASE WHEN abs(qc_value) < 5 * qc_loq OR abs(field_value) < 5 * qc_loq THEN 'low' ELSE 'high' END AS band,
+    count(*)::BIGINT AS n, avg(rpd) AS mean_rpd,
+    count(*) FILTER (WHERE rpd > 20)::DOUBLE / count(*)::DOUBLE AS fail_share
+FROM screened
+WHERE qc_type IN ('DUP', 'SPL', 'DDL') AND rpd IS NOT NULL AND qc_loq IS NOT NULL AND qc_loq > 0
+GROUP BY ALL"""
+
+LOCATION_FAIL_MAP_SQL = f"""
+WITH {SCREENED_CTE},
+per AS (
+    SELECT loc_id, count(*) FILTER (WHERE qc_failed_overall = 'Pass')::BIGINT AS pass,
+           count(*) FILTER (WHERE qc_failed_overall = 'Fail')::BIGINT AS fail,
+           (count(*) - count(*) FILTER (WHERE qc_failed_overall IN ('Pass', 'Fail')))::BIGINT AS unscored
+    FROM screened WHERE qc_group IN {REPORT_GROUPS_SQL} GROUP BY loc_id),
+stations AS (
+    SELECT loc_id, loc_desc,
+           lat_deg + lat_min / 60.0 + lat_sec / 3600.0 AS latitude_dd,
+           -(long_deg + long_min / 60.0 + long_sec / 3600.0) AS longitude_dd
+    FROM locations WHERE loc_id IN (SELECT loc_id FROM results_w))
+SELECT s.*, coalesce(p.pass, 0) AS pass, coalesce(p.fail, 0) AS fail,
+       coalesce(p.unscored, 0) AS unscored, coalesce(p.pass, 0) + coalesce(p.fail, 0) AS total,
+       CASE WHEN coalesce(p.pass, 0) + coalesce(p.fail, 0) = 0 THEN NULL
+            ELSE coalesce(p.fail, 0)::DOUBLE / (coalesce(p.pass, 0) + coalesce(p.fail, 0))::DOUBLE END AS fail_ratio
+FROM stations s LEFT JOIN per p ON s.loc_id = p.loc_id"""

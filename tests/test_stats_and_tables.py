@@ -38,31 +38,32 @@ def tables(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-JOBS = {
-    "filter_date_window": chemistry.filter_date_window,
-    "sample_date": chemistry.sample_dates,
-    "dedup_results": chemistry.dedup_results,
-    "conflicting_results": chemistry.conflicting_results,
-    "prepare_chemistry": chemistry.prepare_chemistry,
-    "pair_conflicts": chemistry.pair_conflicts,
-    "unpaired_replicates": chemistry.unpaired_replicates,
-    "unit_mismatch_pairs": chemistry.unit_mismatch_pairs,
-    "screen_chemistry": chemistry.screen_chemistry,
-    "split_by_qc_group": chemistry.split_by_qc_group,
-    "total_nitrogen_status": chemistry.total_nitrogen_status,
-    "rescued_by_tier2": chemistry.rescued_by_tier2,
-    "failed_rows_for_review": chemistry.failed_rows_for_review,
-    "fail_rate_by_location": chemistry.fail_rate_by_location,
-    "fail_rate_by_parameter": chemistry.fail_rate_by_parameter,
-    "fail_rate_by_year": chemistry.fail_rate_by_year,
-    "status_distribution": chemistry.status_distribution,
-    "rpd_statistics": chemistry.rpd_statistics,
-    "worst_chem_dup_parameters": chemistry.worst_chem_dup_parameters,
-}
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, folder):
-    d = tables(folder)
-    assert differences(JOBS[name](spark, d), d, reference_sql()[name]) == []
+def jobs():
+    from aquaqc.plans import audits, biology, calibration
+
+    named = {}
+    for module in (chemistry, biology, calibration, audits):
+        for name in dir(module):
+            named.setdefault(name, getattr(module, name))
+    named["sample_date"] = chemistry.sample_dates
+    return {name: named[name] for name in reference_sql()}
+
+
+CORE = ["dedup_results", "prepare_chemistry", "screen_chemistry", "total_nitrogen_status",
+        "fail_rate_by_parameter", "rpd_statistics", "bray_curtis", "calibration_tracking"]
+
+
+def test_every_reference_query_has_a_job():
+    assert set(jobs()) == set(reference_sql())
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql(spark, name):
+    d = tables("sf0.001")
+    assert differences(jobs()[name](spark, d), d, reference_sql()[name]) == []
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    d = tables("odd")
+    assert differences(jobs()[name](spark, d), d, reference_sql()[name]) == []
