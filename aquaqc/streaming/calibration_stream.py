@@ -37,7 +37,7 @@ def sheet_state(spark: SparkSession, root: str, analytes: DataFrame, events: Dat
                 window: DateWindow = FULL_HISTORY, rules: QCRules = DEFAULT_RULES) -> VersionedTable:
     empty = spark.createDataFrame([], RESULTS)
     schema = build_sheet(empty, analytes, events, window, rules).schema
-    return VersionedTable(spark, root, RESULTS, schema)
+    return VersionedTable(spark, root, RESULTS, schema, ["sample_date"])
 
 
 def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analytes: DataFrame,
@@ -47,12 +47,11 @@ def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analy
     if state.is_applied(batch_id):
         return False
     codes = cal.sensor_codes(rules)
-    state.append_raw(batch.where(F.col("storet_num").isin(codes)), batch_id)
-    spark = state.spark
-    new = spark.read.schema(RESULTS).parquet(f"{state.root}/raw/batch_id={batch_id}")
     day = sample_date(F.col("sample_num"))
+    buckets = state.append_raw(batch.where(F.col("storet_num").isin(codes)), batch_id, [day])
+    new = state.raw(batch_id, batch_only=True)
     touched = filter_window(new, "sample_num", window).select(day.alias("sample_date")).distinct()
-    received = state.raw(batch_id).withColumn("__day", day)
+    received = state.raw(batch_id, buckets).withColumn("__day", day)
     rows = received.join(touched, received["__day"] == touched["sample_date"], "left_semi").drop("__day")
     rebuilt = build_sheet(rows, analytes, events, window, rules)
     carried = null_safe_join(state.current(), touched, ["sample_date"], "left_anti")

@@ -26,17 +26,16 @@ RESULTS_SCHEMA = LAB_TABLES["results"]
 
 
 def curated_results(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA)
+    return VersionedTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA, RESULT_KEYS)
 
 
 def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
     """Merge one batch of entered rows; returns False when the batch was already applied."""
     if store.is_applied(batch_id):
         return False
-    store.append_raw(batch, batch_id)
-    received = store.raw(batch_id)
-    keys = store.spark.read.schema(RESULTS_SCHEMA).parquet(
-        f"{store.root}/raw/batch_id={batch_id}").select(*RESULT_KEYS).distinct()
+    buckets = store.append_raw(batch, batch_id, [F.col(k) for k in RESULT_KEYS])
+    keys = store.raw(batch_id, batch_only=True).select(*RESULT_KEYS).distinct()
+    received = store.raw(batch_id, buckets)
     touched = null_safe_join(received, keys, list(RESULT_KEYS), "left_semi")
     carried = null_safe_join(store.current(), keys, list(RESULT_KEYS), "left_anti")
     store.publish(carried.unionByName(dedup_results(touched)), batch_id)
