@@ -72,29 +72,37 @@ def bray_curtis_per_qc_sample(spark: SparkSession, tables_dir: str,
     return _scores(biology_run(spark, tables_dir, window, rules), rules, keys)
 
 
-def bray_curtis_statistics(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
-                           rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    """Number of scored groups with the mean and exact median index; one row always."""
-    scores = bray_curtis(spark, tables_dir, window, rules).withColumn("__all", F.lit(1))
-    basic = scores.groupBy("__all").agg(
+def score_statistics(scores: DataFrame) -> DataFrame:
+    """One row: number of scored groups, mean and exact median index (NULL without groups)."""
+    keyed = scores.withColumn("__all", F.lit(1))
+    basic = keyed.groupBy("__all").agg(
         F.count(F.lit(1)).alias("n"), F.avg("bray_curtis_index").alias("mean_index"))
-    # A global aggregate yields its row even for empty input; the grouped form does not.
+    # A grouped aggregate yields no row for empty input; the union restores the one row.
     basic = basic.unionByName(
         scores.sparkSession.range(1).select(
             F.lit(1).alias("__all"), F.lit(0).cast("bigint").alias("n"),
             F.lit(None).cast("double").alias("mean_index"))
     ).groupBy("__all").agg(F.sum("n").alias("n"), F.max("mean_index").alias("mean_index"))
-    med = exact_median(scores, ["__all"], "bray_curtis_index", "median_index")
+    med = exact_median(keyed, ["__all"], "bray_curtis_index", "median_index")
     return null_safe_join(basic, med, ["__all"], "left").select("n", "mean_index", "median_index")
 
 
+def score_distribution(scores: DataFrame) -> DataFrame:
+    counts = scores.groupBy("bc_result").agg(F.count(F.lit(1)).alias("count"))
+    return share_of_total(counts, [])
+
+
+def bray_curtis_statistics(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                           rules: QCRules = DEFAULT_RULES) -> DataFrame:
+    """Number of scored groups with the mean and exact median index; one row always."""
+    return score_statistics(bray_curtis(spark, tables_dir, window, rules))
+
+
 def bray_curtis_distribution(spark: SparkSession, tables_dir: str,
                              window: DateWindow = FULL_HISTORY,
                              rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Count and percentage of passing and failing replicate groups."""
-    scores = bray_curtis(spark, tables_dir, window, rules)
-    counts = scores.groupBy("bc_result").agg(F.count(F.lit(1)).alias("count"))
-    return share_of_total(counts, [])
+    return score_distribution(bray_curtis(spark, tables_dir, window, rules))
 
 
 def unmatched_bio_qc_samples(spark: SparkSession, tables_dir: str,

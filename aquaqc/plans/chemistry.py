@@ -310,7 +310,11 @@ def status_distribution(spark: SparkSession, tables_dir: str, window: DateWindow
 def rpd_statistics(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                    rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Mean, exact median and count of non-NULL RPD for the replicate and sediment groups."""
-    rows = report_rows(screen_chemistry(spark, tables_dir, window, rules), RPD_STAT_GROUPS)
+    return rpd_summary(screen_chemistry(spark, tables_dir, window, rules))
+
+
+def rpd_summary(screened: DataFrame) -> DataFrame:
+    rows = report_rows(screened, RPD_STAT_GROUPS)
     basic = rows.groupBy("qc_group").agg(
         F.avg("rpd").alias("mean_rpd"), F.count("rpd").alias("n_rpd"))
     med = exact_median(rows, ["qc_group"], "rpd", "median_rpd")

@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 
 from aquaqc.functions.dates import filter_window
 from aquaqc.config import (
-    DEFAULT_RULES, FAIL, FULL_HISTORY, RPD_STAT_GROUPS, DateWindow, QCRules,
+    DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules,
 )
 from aquaqc.operators import biology as bio
-from aquaqc.operators.joins import null_safe_join
-from aquaqc.operators.stats import exact_median
-from aquaqc.operators.summaries import (
-    fail_rates, report_rows, share_of_total, status_distribution, worst_first,
-)
+from aquaqc.operators.summaries import fail_rates, report_rows, status_distribution, worst_first
 from aquaqc.plans.audits import coordinates
-from aquaqc.plans.biology import biology_run
+from aquaqc.plans.biology import biology_run, score_distribution, score_statistics
 from aquaqc.plans.calibration import calibration_run
-from aquaqc.plans.chemistry import chemistry_run
+from aquaqc.plans.chemistry import chemistry_run, rpd_summary
 from aquaqc.schemas import LAB_TABLES
 from aquaqc.session import work_dir
 from aquaqc.sources.tables import LabTables, read_table
@@ -58,30 +54,19 @@ def write_detail_tables(spark: SparkSession, tables_dir: str, window: DateWindow
 
 def summaries(screened: DataFrame) -> dict[str, DataFrame]:
     """The chemistry report summaries, computed from one screened table."""
-    rpd_rows = report_rows(screened, RPD_STAT_GROUPS)
-    basic = rpd_rows.groupBy("qc_group").agg(F.avg("rpd").alias("mean_rpd"),
-                                             F.count("rpd").alias("n_rpd"))
-    med = exact_median(rpd_rows, ["qc_group"], "rpd", "median_rpd")
     return {
         "fail_rate_by_location": worst_first(fail_rates(screened, ["loc_id"]), "loc_id"),
         "fail_rate_by_parameter": worst_first(fail_rates(screened, ["parameter"]), "parameter"),
         "fail_rate_by_year": fail_rates(screened, [F.substring("qc_sample", 1, 4).alias("year")]),
         "status_distribution": status_distribution(screened),
-        "rpd_statistics": null_safe_join(basic, med, ["qc_group"], "left").select(
-            "qc_group", "mean_rpd", "median_rpd", "n_rpd"),
+        "rpd_statistics": rpd_summary(screened),
     }
 
 
 def bio_summaries(scores: DataFrame) -> dict[str, DataFrame]:
-    counts = scores.groupBy("bc_result").agg(F.count(F.lit(1)).alias("count"))
-    keyed = scores.withColumn("__all", F.lit(1))
-    stats = keyed.groupBy("__all").agg(F.count(F.lit(1)).alias("n"),
-                                       F.avg("bray_curtis_index").alias("mean_index"))
-    med = exact_median(keyed, ["__all"], "bray_curtis_index", "median_index")
     return {
-        "bray_curtis_distribution": share_of_total(counts, []),
-        "bray_curtis_statistics": null_safe_join(stats, med, ["__all"], "left").select(
-            "n", "mean_index", "median_index"),
+        "bray_curtis_distribution": score_distribution(scores),
+        "bray_curtis_statistics": score_statistics(scores),
     }
 
 

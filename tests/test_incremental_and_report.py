@@ -68,3 +68,19 @@ def test_detail_tables_write_one_folder_per_group(spark, data_dir):
     expected = {r["qc_group"]: r["rows"] for r in chemistry.split_by_qc_group(spark, tables).collect()
                 if r["qc_group"] in counts}
     assert counts == expected
+
+
+def test_empty_window_writes_empty_tables_with_full_schema(spark, data_dir):
+    from aquaqc.config import DateWindow
+
+    tables = os.path.join(data_dir, "sf0.001")
+    window = DateWindow(dt.date(1990, 1, 1), dt.date(1990, 12, 31))
+    out = tempfile.mkdtemp(prefix="aquaqc-empty-")
+    counts = {r["output"]: r["rows"] for r in report.run_qc(spark, tables, window, out_dir=out).collect()}
+    assert counts.pop("bray_curtis_statistics") == 1
+    assert counts.pop("scan_standards") > 0
+    assert set(counts.values()) == {0}
+    root = os.path.join(out, window.label)
+    screened = chemistry.screen_chemistry(spark, tables, window)
+    written = spark.read.schema(screened.schema).parquet(os.path.join(root, "screen_chemistry"))
+    assert written.count() == 0 and written.columns == screened.columns
