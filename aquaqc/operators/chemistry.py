@@ -19,12 +19,16 @@ from aquaqc.functions.rules import (
     criteria1, criteria2, impute_half_loq, overall_status, qc_group, rpd, trim_whitespace,
 )
 from aquaqc.operators.dedup import keep_conflicts
-from aquaqc.operators.joins import null_safe_join
+from aquaqc.operators.joins import checked_broadcast, null_safe_join
 from aquaqc.schemas import PAIR_COLUMNS
+from aquaqc.session import materialize
 
 RESULT_KEYS = ("loc_id", "sample_num", "storet_num")
 RESULT_TEXTS = ("text_value",)
 
+# Largest partner key set that is broadcast to the field-results scan.
+PARTNER_KEYS_BROADCAST_ROWS = 500_000
+
 
 def dedup_results(results: DataFrame) -> DataFrame:
     """Field results with agreeing repeats collapsed and conflicting reports kept."""
@@ -112,12 +116,36 @@ def harmonize_units(pairs: DataFrame, rules: QCRules) -> DataFrame:
     return step1.withColumns(converted)
 
 
+def partner_keys(qc_results: DataFrame, qc_samples: DataFrame) -> DataFrame:
+    """Distinct (loc_id, sample_num, storet_num) keys that QC results look up in the field results."""
+    with_header = attach_qc_samples(qc_side(qc_results), qc_samples)
+    return with_header.select(
+        "loc_id", F.col("assoc_samp").alias("sample_num"), "storet_num").distinct()
+
+
+def field_partners(results: DataFrame, qc_results: DataFrame, qc_samples: DataFrame) -> DataFrame:
+    """Deduplicated field results restricted to keys some QC result pairs with.
+
+    Deduplication works key by key, so dropping keys no QC result looks up
+    before deduplicating gives exactly the rows a full deduplication would
+    pair, while the expensive step only sees the keys that matter.
+    """
+    # The key set grows with the QC results, so it is written once and broadcast
+    # only when its row count is under the limit; beyond it the join shuffles.
+    keys = materialize(partner_keys(qc_results, qc_samples), "partner_keys")
+    wanted = null_safe_join(results, checked_broadcast(keys, PARTNER_KEYS_BROADCAST_ROWS),
+                            list(RESULT_KEYS), "left_semi")
+    # Deduplication reads its input twice; the QC-sized subset is written once so the
+    # full field-results scan runs a single time.
+    return dedup_results(materialize(wanted, "field_partners"))
+
+
 def raw_pairs(qc_results: DataFrame, qc_samples: DataFrame, field_results: DataFrame,
               analytes: DataFrame, rules: QCRules) -> DataFrame:
     """Pairs after imputation and unit reconciliation, before pair deduplication.
 
     ``qc_results`` and ``field_results`` are already windowed; ``field_results``
-    is already deduplicated.
+    is already deduplicated (at least on the keys QC results look up).
     """
     pairs = attach_qc_samples(qc_side(qc_results), qc_samples)
     pairs = pair_field_results(pairs, field_side(field_results))

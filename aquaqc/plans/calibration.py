@@ -31,8 +31,11 @@ class CalibrationRun:
 def calibration_run(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                     rules: QCRules = DEFAULT_RULES) -> CalibrationRun:
     t = LabTables(spark, tables_dir)
-    field = dedup_results(filter_window(t.results, "sample_num", window))
-    readings = cal.sensor_readings(field, rules)
+    # The analyte code is part of the deduplication key, so keeping only sensor
+    # codes before deduplicating is exact and shrinks the deduplicated set.
+    sensor_rows = filter_window(t.results, "sample_num", window).where(
+        F.col("storet_num").isin(cal.sensor_codes(rules)))
+    readings = cal.sensor_readings(dedup_results(sensor_rows), rules)
     days = cal.sampling_days(readings, checked_broadcast(t.analytes))
     required = cal.required_sensors(readings, cal.sensor_rule_table(spark, rules.sensors))
     lines = t.calibration_log_lines

@@ -52,9 +52,10 @@ def build_chemistry(qc_results: DataFrame, qc_samples: DataFrame, results: DataF
     qc = filter_window(qc_results, "qc_sample", window)
     res = filter_window(results, "sample_num", window)
     field = chem.dedup_results(res)
-    # The pairs are written once: every later stage reads them several times.
-    raw = materialize(chem.raw_pairs(qc, qc_samples, field, analytes, rules), "raw_pairs")
-    pairs = chem.dedup_pairs(raw, rules)
+    partners = chem.field_partners(res, qc, qc_samples)
+    # The pairs are QC-sized and read several times by later stages, so they are written once.
+    raw = materialize(chem.raw_pairs(qc, qc_samples, partners, analytes, rules), "raw_pairs")
+    pairs = materialize(chem.dedup_pairs(raw, rules), "pairs")
     graded = chem.grade_pairs(pairs, rules)
     screened = chem.route_groups(chem.override_nitrogen(graded, rules), rules)
     return ChemistryRun(qc, qc_samples, res, field, analytes, raw, pairs, graded, screened)
@@ -149,7 +150,8 @@ def unpaired_replicates(spark: SparkSession, tables_dir: str, window: DateWindow
     run = chemistry_run(spark, tables_dir, window, rules)
     reps = run.pairs.where(in_set(F.col("qc_type"), rules.replicate_types)
                            & F.col("field_value").isNull())
-    keys = run.field_results.select(
+    # Deduplication never removes a key, so key existence is read from the windowed rows.
+    keys = run.results.select(
         "loc_id", F.col("sample_num").alias("assoc_samp"), "storet_num").distinct() \
         .withColumn("has_field", F.lit(True))
     flagged = null_safe_join(reps, keys, ["loc_id", "assoc_samp", "storet_num"], "left")
