@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquaqc.config import DEFAULT_RULES, FULL_HISTORY, DateWindow, QCRules
@@ -139,3 +139,22 @@ def approx_distinct_field_samples(spark: SparkSession, tables_dir: str,
     return res.where(year.isNotNull()).groupBy("loc_id", year.alias("year")).agg(
         F.approx_count_distinct("sample_num", rsd).alias("samples"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def station_sampling_gaps(spark: SparkSession, tables_dir: str,
+                          window: DateWindow = FULL_HISTORY) -> DataFrame:
+    """Sampling cadence per station: days sampled, first and last day, longest and mean gap.
+
+    Results are first reduced to distinct (station, day) rows with a partial
+    aggregate, so the per-station window holds at most the calendar days of
+    the window, however many results a busy station has.
+    """
+    res = filter_window(LabTables(spark, tables_dir).results, "sample_num", window)
+    days = res.select("loc_id", sample_date(F.col("sample_num")).alias("day")).distinct()
+    prev = F.lag("day").over(Window.partitionBy("loc_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff("day", prev))
+    return gaps.groupBy("loc_id").agg(
+        F.count(F.lit(1)).alias("sampling_days"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.max("gap").cast("bigint").alias("longest_gap_days"),
+        F.avg("gap").alias("mean_gap_days"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquaqc.config import DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules
@@ -119,3 +119,39 @@ def sensor_days_missing_calibration(spark: SparkSession, tables_dir: str,
     last = cal.last_calibration_before(failed, run.events)
     return null_safe_join(counts, last, ["sample_date", "sensor"], "left").select(
         "sample_date", "sensor", "loc_id", "readings", "last_calibration")
+
+
+def calibration_gaps(latest: DataFrame) -> DataFrame:
+    """Runs of consecutive required sampling days without a valid calibration, per sensor.
+
+    Islands are found with two row numbers over each sensor's days; a sensor's
+    rows are one per sampling day, so a window holds at most the calendar days
+    of the history.
+    """
+    by_sensor = Window.partitionBy("sensor").orderBy("sample_date")
+    by_status = Window.partitionBy("sensor", "status").orderBy("sample_date")
+    islands = latest.select(
+        "sensor", "sample_date", "status",
+        (F.row_number().over(by_sensor) - F.row_number().over(by_status)).alias("island"))
+    return islands.where(F.col("status") == FAIL).groupBy("sensor", "island").agg(
+        F.min("sample_date").alias("run_start"), F.max("sample_date").alias("run_end"),
+        F.count(F.lit(1)).alias("failed_days")).drop("island")
+
+
+def sensor_calibration_gaps(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                            rules: QCRules = DEFAULT_RULES) -> DataFrame:
+    """Per sensor and year of the run's start: failed sampling days, the number of runs of
+    consecutive failed days, and the longest run with its first and last day."""
+    runs = calibration_gaps(latest_calibration(spark, tables_dir, window, rules)).withColumn(
+        "year", F.year("run_start").cast("bigint"))
+    longest = Window.partitionBy("sensor", "year").orderBy(
+        F.desc("failed_days"), F.asc("run_start"))
+    ranked = runs.withColumns({
+        "rank": F.row_number().over(longest),
+        "failed_total": F.sum("failed_days").over(Window.partitionBy("sensor", "year")),
+        "runs": F.count(F.lit(1)).over(Window.partitionBy("sensor", "year")),
+    })
+    return ranked.where(F.col("rank") == 1).select(
+        "sensor", "year", F.col("failed_total").alias("failed_days"), "runs",
+        F.col("failed_days").alias("longest_run_days"),
+        F.col("run_start").alias("longest_run_start"), F.col("run_end").alias("longest_run_end"))

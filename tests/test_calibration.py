@@ -109,3 +109,31 @@ def test_profile_rule(spark):
     df = spark.createDataFrame([(["00299"],), (["00299", "00301"],), (["00299", "00400"],)], "codes array<string>")
     got = [r[0] for r in df.select(cal.is_profile_day(F.col("codes"))).collect()]
     assert got == [True, True, False]
+
+
+def test_calibration_gap_runs_match_brute_force(spark):
+    import random
+
+    from aquaqc.plans.calibration import calibration_gaps
+
+    rnd = random.Random(5)
+    rows = []
+    for sensor in ["ph", "do"]:
+        day = D(2024, 1, 1)
+        for _ in range(80):
+            day += dt.timedelta(days=rnd.randrange(1, 4))
+            rows.append((day, sensor, None, rnd.choice(["Pass", "Fail", "Fail"])))
+    latest_rows = spark.createDataFrame(rows, "sample_date date, sensor string, cal_date date, status string")
+    got = sorted((r["sensor"], r["run_start"], r["run_end"], r["failed_days"])
+                 for r in calibration_gaps(latest_rows).collect())
+    want = []
+    for sensor in ["ph", "do"]:
+        seq = sorted((d, s) for d, sn, _, s in rows if sn == sensor)
+        run = []
+        for d, s in seq + [(None, "Pass")]:
+            if s == "Fail":
+                run.append(d)
+            elif run:
+                want.append((sensor, run[0], run[-1], len(run)))
+                run = []
+    assert got == sorted(want)
