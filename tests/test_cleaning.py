@@ -107,3 +107,17 @@ def test_unit_options_keep_values_and_convert_loq(spark):
     got = [tuple(r) for r in chem.harmonize_units(unit_pairs(spark, rows), rules).select(
         "units_qc", "qc_value", "qc_loq").collect()]
     assert got == [("ug/L", 500.0, 10.0), ("mg/L", 0.5, 0.01)]
+
+
+def test_window_range_reaches_the_parquet_scan(spark, capsys):
+    import os
+
+    from aquaqc.config import FULL_HISTORY
+    from aquaqc.plans.chemistry import filter_date_window
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    filter_date_window(spark, tables, FULL_HISTORY).select("loc_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(sample_num,20190101)" in plan
+    assert "LessThan(sample_num,20250101)" in plan
+    assert "ReadSchema: struct<loc_id:string,sample_num:string>" in plan
