@@ -265,6 +265,13 @@ def override_nitrogen(graded: DataFrame, rules: QCRules,
     return others.unionByName(totals.select(*others.columns))
 
 
+def split_sediment(screened: DataFrame, rules: QCRules) -> tuple[DataFrame, DataFrame]:
+    """(water rows, sediment rows); rows without a sample type are in neither."""
+    st = F.col("sample_type")
+    return screened.where(st.isNotNull() & (st != rules.sediment_type)), screened.where(
+        st == rules.sediment_type)
+
+
 def route_groups(screened: DataFrame, rules: QCRules) -> DataFrame:
     return screened.withColumn(
         "qc_group",

@@ -17,6 +17,7 @@ from aquaqc.config import (
     DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules,
 )
 from aquaqc.operators import biology as bio
+from aquaqc.operators.chemistry import split_sediment
 from aquaqc.operators.summaries import fail_rates, report_rows, status_distribution, worst_first
 from aquaqc.plans.audits import coordinates
 from aquaqc.plans.biology import biology_run, score_distribution, score_statistics
@@ -167,7 +168,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow =
     chem = chemistry_run(spark, tables_dir, window, rules)
     b = biology_run(spark, tables_dir, window, rules)
     t = LabTables(spark, tables_dir)
-    st = F.col("sample_type")
+    water, sediment = split_sediment(chem.screened, rules)
     stages = {
         "qc_results_in_window": chem.qc_results,
         "qc_samples": chem.qc_samples,
@@ -182,8 +183,8 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow =
         "locations": t.locations,
         "chemistry_pairs": chem.pairs,
         "screened": chem.screened,
-        "water": chem.screened.where(st.isNotNull() & (st != rules.sediment_type)),
-        "sediment": chem.screened.where(st == rules.sediment_type),
+        "water": water,
+        "sediment": sediment,
         "ungrouped": chem.screened.where(F.col("qc_group").isNull()),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")

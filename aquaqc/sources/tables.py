@@ -38,6 +38,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Give a lab table from any source (JDBC, CSV, another catalog) its declared schema.
+
+    Columns are found by name without regard to case and cast to the declared
+    type; codes read as text keep their leading zeros.  NaN doubles become NULL.
+    """
+    schema = CALIBRATION_LOG_LINES if name == "calibration_log_lines" else LAB_TABLES[name]
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
+    if missing:
+        raise ValueError(f"table {name} lacks columns {missing}")
+    cols = []
+    for f in schema.fields:
+        c = F.col(by_lower[f.name.lower()]).cast(f.dataType)
+        if isinstance(f.dataType, T.DoubleType):
+            c = F.when(~F.isnan(c), c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a lab table exported as CSV with a header line, every column as text, then conform it."""
+    return conform_table(spark.read.option("header", True).option("inferSchema", False).csv(path), name)
+
+
 class LabTables:
     """Lazy access to the lab tables of one folder; each read is a fresh scan."""
 

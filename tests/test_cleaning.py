@@ -121,3 +121,19 @@ def test_window_range_reaches_the_parquet_scan(spark, capsys):
     assert "GreaterThanOrEqual(sample_num,20190101)" in plan
     assert "LessThan(sample_num,20250101)" in plan
     assert "ReadSchema: struct<loc_id:string,sample_num:string>" in plan
+
+
+def test_conform_table_keeps_codes_as_text_and_matches_case(spark, tmp_path):
+    from aquaqc.sources.tables import conform_table, read_csv_table
+
+    raw = spark.createDataFrame([("00094", " Spec Cond"), ("00400", "pH")], "STORET_NUM string, Anl_Short string")
+    out = conform_table(raw, "analytes")
+    assert out.columns == ["storet_num", "anl_short"]
+    assert [r["storet_num"] for r in out.collect()] == ["00094", "00400"]
+    path = str(tmp_path / "analytes.csv")
+    raw.coalesce(1).write.option("header", True).csv(path)
+    assert sorted(r["storet_num"] for r in read_csv_table(spark, path, "analytes").collect()) == ["00094", "00400"]
+    nan = spark.createDataFrame([("L1", float("nan"))], "LOC_ID string, lat_deg double")
+    with_all = nan.selectExpr("LOC_ID", "lat_deg", "1.0 AS lat_min", "2.0 AS lat_sec", "3.0 AS long_deg",
+                              "4.0 AS long_min", "5.0 AS long_sec", "'x' AS loc_desc")
+    assert conform_table(with_all, "locations").first()["lat_deg"] is None
