@@ -6,9 +6,11 @@ reliable checkpoint in the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -28,16 +30,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+STAGE_LOG = logging.getLogger("aquaqc.stages")
+
+# Row counts of written stages in this process, by stage name, latest write last.
+STAGE_ROWS: dict[str, int] = {}
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     This cuts the lineage: later stages read the written files, so a lost
     executor costs only its own tasks, and a plan that refers to the result
-    several times computes it once.  Each call writes a new folder.
+    several times computes it once.  The stage's row count is observed during
+    the write itself (no extra job), logged and kept in ``STAGE_ROWS``.  Each
+    call writes a new folder.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark, '_stages')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    seen = Observation(name)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    rows = seen.get.get("rows")
+    STAGE_ROWS[name] = rows
+    STAGE_LOG.info("stage %s: %s rows", name, rows)
     return spark.read.schema(df.schema).parquet(path)
 
 
