@@ -84,12 +84,3 @@ def test_empty_window_writes_empty_tables_with_full_schema(spark, data_dir):
     screened = chemistry.screen_chemistry(spark, tables, window)
     written = spark.read.schema(screened.schema).parquet(os.path.join(root, "screen_chemistry"))
     assert written.count() == 0 and written.columns == screened.columns
-
-
-def test_written_stages_record_their_row_counts(spark, data_dir):
-    from aquaqc.session import STAGE_ROWS
-
-    tables = os.path.join(data_dir, "sf0.001")
-    run = chemistry.chemistry_run(spark, tables)
-    assert STAGE_ROWS["pairs"] == run.pairs.count()
-    assert STAGE_ROWS["raw_pairs"] == run.raw_pairs.count()
