@@ -49,14 +49,19 @@ def _sorted_text(values: Column) -> Column:
     return F.array_join(F.array_sort(values), ", ")
 
 
-def sampling_days(readings: DataFrame, analytes: DataFrame) -> DataFrame:
+def day_codes(readings: DataFrame) -> DataFrame:
+    """Distinct (sample_date, storet_num) pairs read: at most calendar days times sensor codes."""
+    return readings.select("sample_date", "storet_num").distinct()
+
+
+def sampling_days(per_day: DataFrame, analytes: DataFrame) -> DataFrame:
     """One row per day: sorted distinct parameter names and codes read that day.
 
-    The sets are bounded by the number of sensor codes, so collecting them per
-    day is safe; ``codes`` keeps the code set as an array for later tests.
+    ``per_day`` holds the distinct (sample_date, storet_num) pairs.  The sets
+    are bounded by the number of sensor codes, so collecting them per day is
+    safe; ``codes`` keeps the code set as an array for later tests.
     """
     names = analytes.select("storet_num", trim_whitespace(F.col("anl_short")).alias("name"))
-    per_day = readings.select("sample_date", "storet_num").distinct()
     named = null_safe_join(per_day, names, ["storet_num"], "left")
     days = named.groupBy("sample_date").agg(
         F.collect_set("name").alias("names"), F.collect_set("storet_num").alias("codes"))
@@ -73,9 +78,8 @@ def is_profile_day(codes: Column) -> Column:
     return F.size(F.array_except(codes, F.array(*[F.lit(c) for c in PROFILE_CODES]))) == 0
 
 
-def required_sensors(readings: DataFrame, rule_table: DataFrame) -> DataFrame:
+def required_sensors(per_day: DataFrame, rule_table: DataFrame) -> DataFrame:
     """(sample_date, sensor, max_age_days) for sensors with a reading that day."""
-    per_day = readings.select("sample_date", "storet_num").distinct()
     return per_day.join(F.broadcast(rule_table), "storet_num").select(
         "sample_date", "sensor", "max_age_days").distinct()
 

@@ -14,6 +14,7 @@ from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.operators.joins import checked_broadcast, null_safe_join
 from aquaqc.sources.calibration_logs import calibration_events, parse_sensor_logs, parse_standards
+from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
 
 
@@ -36,8 +37,11 @@ def calibration_run(spark: SparkSession, tables_dir: str, window: DateWindow = F
     sensor_rows = filter_window(t.results, "sample_num", window).where(
         F.col("storet_num").isin(cal.sensor_codes(rules)))
     readings = cal.sensor_readings(dedup_results(sensor_rows), rules)
-    days = cal.sampling_days(readings, checked_broadcast(t.analytes))
-    required = cal.required_sensors(readings, cal.sensor_rule_table(spark, rules.sensors))
+    # Days and required sensors both start from the distinct (day, code) pairs,
+    # a calendar-bounded table written once so the readings are deduplicated once.
+    per_day = materialize(cal.day_codes(readings), "day_codes")
+    days = cal.sampling_days(per_day, checked_broadcast(t.analytes))
+    required = cal.required_sensors(per_day, cal.sensor_rule_table(spark, rules.sensors))
     lines = t.calibration_log_lines
     events = calibration_events(parse_sensor_logs(lines))
     latest = cal.latest_calibration(required, events)

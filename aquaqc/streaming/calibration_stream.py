@@ -28,8 +28,9 @@ def build_sheet(results: DataFrame, analytes: DataFrame, events: DataFrame, wind
                 rules: QCRules) -> DataFrame:
     spark = results.sparkSession
     readings = cal.sensor_readings(dedup_results(filter_window(results, "sample_num", window)), rules)
-    days = cal.sampling_days(readings, analytes)
-    required = cal.required_sensors(readings, cal.sensor_rule_table(spark, rules.sensors))
+    per_day = cal.day_codes(readings)
+    days = cal.sampling_days(per_day, analytes)
+    required = cal.required_sensors(per_day, cal.sensor_rule_table(spark, rules.sensors))
     return cal.calibration_sheet(days, cal.latest_calibration(required, events), rules)
 
 
