@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aquaqc.functions.dates import filter_window
 from aquaqc.config import (
@@ -79,17 +80,11 @@ class ReportPaths:
         return f"{self.root}/{name}"
 
 
-def run_qc(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
-           rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
-    """Run every branch of the QC job for one window and write its tables.
-
-    Tables go to ``<out_dir>/QC_Report_<start>_to_<end>/<table>``; each is
-    overwritten whole, so a rerun of the same window, after a complete or an
-    interrupted run, leaves the same tables.  An empty branch writes empty
-    tables with their full schema.  Returns rows written per output.
-    """
+def write_report(spark: SparkSession, tables_dir: str, window: DateWindow, rules: QCRules,
+                 out_dir: str | None) -> dict[str, tuple[str, StructType]]:
+    """Write every report table of one window; returns each table's path and schema."""
     out = ReportPaths(f"{(out_dir or work_dir(spark, 'qc_reports')).rstrip('/')}/{window.label}")
-    written: dict[str, tuple[str, object]] = {}
+    written: dict[str, tuple[str, StructType]] = {}
 
     def save(name: str, df: DataFrame, partition_by=()) -> DataFrame:
         path = out.table(name)
@@ -125,21 +120,31 @@ def run_qc(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTO
     t = LabTables(spark, tables_dir)
     used = filter_window(t.results, "sample_num", window).select("loc_id").distinct()
     save("sampled_locations", coordinates(t.locations).join(used, "loc_id", "left_semi"))
+    return written
+
 
-    return row_counts(spark, written)
+def run_qc(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+           rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
+    """Run every branch of the QC job for one window and write its tables.
+
+    Tables go to ``<out_dir>/QC_Report_<start>_to_<end>/<table>``; each is
+    overwritten whole, so a rerun of the same window, after a complete or an
+    interrupted run, leaves the same tables.  An empty branch writes empty
+    tables with their full schema.  Returns rows written per output.
+    """
+    return row_counts(spark, write_report(spark, tables_dir, window, rules, out_dir))
 
 
 def qc_report(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
               rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Publish the full report for a window: the written detail groups with their summaries,
     biology scores, the calibration sheet and sampled locations, as (output, rows)."""
-    out = f"{(out_dir or work_dir(spark, 'qc_reports')).rstrip('/')}/{window.label}"
-    counts = run_qc(spark, tables_dir, window, rules, out_dir)
-    screened = read_written(spark, f"{out}/screen_chemistry",
-                            chemistry_run(spark, tables_dir, window, rules).screened)
-    detail = write_detail(screened, f"{out}/detail").select(
+    written = write_report(spark, tables_dir, window, rules, out_dir)
+    path, schema = written["screen_chemistry"]
+    screened = spark.read.schema(schema).parquet(path)
+    detail = write_detail(screened, path.rsplit("/", 1)[0] + "/detail").select(
         F.concat(F.lit("detail/"), F.col("qc_group")).alias("output"), "rows")
-    return counts.unionByName(detail)
+    return row_counts(spark, written).unionByName(detail)
 
 
 def ingest_lab_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
