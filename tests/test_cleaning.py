@@ -137,3 +137,15 @@ def test_conform_table_keeps_codes_as_text_and_matches_case(spark, tmp_path):
     with_all = nan.selectExpr("LOC_ID", "lat_deg", "1.0 AS lat_min", "2.0 AS lat_sec", "3.0 AS long_deg",
                               "4.0 AS long_min", "5.0 AS long_sec", "'x' AS loc_desc")
     assert conform_table(with_all, "locations").first()["lat_deg"] is None
+
+
+def test_dedup_is_exact_when_one_key_holds_a_third_of_the_rows(spark):
+    hot_agree = [("h", "A", float(v % 7) + 1.0) for v in range(1500)]
+    hot_conflict = [("x", "B" if v % 500 == 0 else "C", 1.0) for v in range(1500)]
+    others = [(f"k{i}", "Z", 1.0) for i in range(1500)]
+    out = chem.dedup_results(results_rows(spark, hot_agree + hot_conflict + others))
+    counts = {r["sample_num"]: r["count"] for r in out.groupBy("sample_num").count().collect()}
+    assert counts["20240101h"] == 1
+    assert counts["20240101x"] == 1500
+    assert sum(v for k, v in counts.items() if k not in ("20240101h", "20240101x")) == 1500
+    assert out.where(F.col("sample_num") == "20240101h").first()["value"] == 1.0
