@@ -132,7 +132,7 @@ def qc_frequency_by_location_year(spark: SparkSession, tables_dir: str,
 
 
 def approx_distinct_field_samples(spark: SparkSession, tables_dir: str,
-                                  rsd: float = 0.005) -> DataFrame:
+                                  rsd: float = 0.007) -> DataFrame:
     """Approximate distinct field samples per station and year, from a HyperLogLog++ sketch."""
     res = LabTables(spark, tables_dir).results
     year = F.year(sample_date(F.col("sample_num"))).cast("bigint")
