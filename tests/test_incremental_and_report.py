@@ -84,3 +84,22 @@ def test_empty_window_writes_empty_tables_with_full_schema(spark, data_dir):
     screened = chemistry.screen_chemistry(spark, tables, window)
     written = spark.read.schema(screened.schema).parquet(os.path.join(root, "screen_chemistry"))
     assert written.count() == 0 and written.columns == screened.columns
+
+
+def test_late_field_results_revise_screened_verdicts(spark, data_dir):
+    from aquaqc.plans.chemistry import build_chemistry
+    from aquaqc.sources.tables import LabTables
+    from aquaqc.streaming import screening_stream as ss
+
+    t = LabTables(spark, os.path.join(data_dir, "sf0.001"))
+    headers, analytes = t.qc_samples, t.analytes
+    state = ss.screening_state(spark, tempfile.mkdtemp(prefix="aquaqc-screen-"), headers, analytes)
+    empty_results = spark.createDataFrame([], LAB_TABLES["results"])
+    assert ss.apply_entries(state, ss.as_entries(qc_results=t.qc_results), 0, headers, analytes)
+    qc_only = build_chemistry(t.qc_results, headers, empty_results, analytes).screened
+    assert multiset(state.current()) == multiset(qc_only)
+    assert ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
+    full = build_chemistry(t.qc_results, headers, t.results, analytes).screened
+    assert multiset(state.current()) == multiset(full)
+    assert multiset(qc_only) != multiset(full)
+    assert not ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
