@@ -23,15 +23,6 @@ from aquaqc.functions.nulls import nulls_last_key, text_identity
 from aquaqc.operators.joins import null_safe_join
 
 
-def key_text_summary(df: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    """Per key: row count and whether the rows disagree on ``texts``."""
-    ident = text_identity(*texts)
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        (F.min(ident) != F.max(ident)).alias("in_conflict"),
-    )
-
-
 def keep_conflicts(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,6 +32,8 @@ def keep_conflicts(
     """Deduplicate ``df`` by ``keys``, keeping every row of keys whose ``texts`` disagree."""
     cols = df.columns
     order_cols = list(order_cols or [c for c in cols if c not in keys])
+    if sorted(order_cols) != sorted(c for c in cols if c not in keys):
+        raise ValueError("order_cols must list every non-key column exactly once")
     ident = text_identity(*texts)
     summary = df.groupBy(*keys).agg(
         (F.min(ident) != F.max(ident)).alias("__conflict"),
