@@ -19,7 +19,7 @@ from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.schemas import LAB_TABLES
-from aquaqc.streaming.state import VersionedTable
+from aquaqc.streaming.state import VersionedTable, trigger_options
 
 RESULTS = LAB_TABLES["results"]
 
@@ -63,13 +63,14 @@ def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analy
 def start_calibration_stream(readings: DataFrame, state: VersionedTable, analytes: DataFrame,
                              events: DataFrame, checkpoint_location: str,
                              window: DateWindow = FULL_HISTORY,
-                             rules: QCRules = DEFAULT_RULES) -> StreamingQuery:
+                             rules: QCRules = DEFAULT_RULES,
+                             trigger_interval: str | None = None) -> StreamingQuery:
     """Maintain the calibration sheet over a stream of results rows."""
     return (
         readings.writeStream
         .foreachBatch(lambda df, batch_id: apply_readings(
             state, df, batch_id, analytes, events, window, rules))
         .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(trigger_interval))
         .start()
     )

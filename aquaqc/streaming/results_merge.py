@@ -20,7 +20,7 @@ from aquaqc.operators.joins import null_safe_join
 from aquaqc.schemas import LAB_TABLES
 from aquaqc.session import checkpoint_dir, work_dir
 from aquaqc.sources.tables import LabTables
-from aquaqc.streaming.state import VersionedTable
+from aquaqc.streaming.state import VersionedTable, trigger_options
 
 RESULTS_SCHEMA = LAB_TABLES["results"]
 
@@ -43,12 +43,13 @@ def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
 
 
 def start_merge_stream(entered: DataFrame, store: VersionedTable,
-                       checkpoint_location: str) -> StreamingQuery:
+                       checkpoint_location: str,
+                       trigger_interval: str | None = None) -> StreamingQuery:
     """Run the merge over a stream of entered rows, one merge per micro-batch."""
     return (
         entered.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id))
         .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(trigger_interval))
         .start()
     )
 
