@@ -149,3 +149,12 @@ def test_dedup_is_exact_when_one_key_holds_a_third_of_the_rows(spark):
     assert counts["20240101x"] == 1500
     assert sum(v for k, v in counts.items() if k not in ("20240101h", "20240101x")) == 1500
     assert out.where(F.col("sample_num") == "20240101h").first()["value"] == 1.0
+
+
+def test_conform_table_names_missing_columns(spark):
+    import pytest
+
+    from aquaqc.sources.tables import conform_table
+
+    with pytest.raises(ValueError, match="anl_short"):
+        conform_table(spark.createDataFrame([("00094",)], "storet_num string"), "analytes")
