@@ -37,7 +37,7 @@ class Memory(dict):
     are not kept, which bounds it; results do not depend on either.
     """
 
-    def __init__(self, make: Callable[[list[str]], Any], limit: int = 1 << 19, longest: int = 64):
+    def __init__(self, make: Callable[[list[str]], Any], limit: int = 1 << 20, longest: int = 64):
         super().__init__()
         self.make, self.limit, self.longest = make, limit, longest
 
