@@ -43,21 +43,19 @@ def sheet_state(spark: SparkSession, root: str, analytes: DataFrame, events: Dat
 
 def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analytes: DataFrame,
                    events: DataFrame, window: DateWindow = FULL_HISTORY,
-                   rules: QCRules = DEFAULT_RULES) -> bool:
-    """Apply one batch of results rows; returns False when it was already applied."""
-    if state.is_applied(batch_id):
-        return False
-    codes = cal.sensor_codes(rules)
+                   rules: QCRules = DEFAULT_RULES, stream: str = "batches") -> bool:
+    """Apply one batch of results rows; returns False when this stream's batch was already applied."""
     day = sample_date(F.col("sample_num"))
-    buckets = state.append_raw(batch.where(F.col("storet_num").isin(codes)), batch_id, [day])
-    new = state.raw(batch_id, batch_only=True)
-    touched = filter_window(new, "sample_num", window).select(day.alias("sample_date")).distinct()
-    received = state.raw(batch_id, buckets).withColumn("__day", day)
-    rows = received.join(touched, received["__day"] == touched["sample_date"], "left_semi").drop("__day")
-    rebuilt = build_sheet(rows, analytes, events, window, rules)
-    carried = null_safe_join(state.current(), touched, ["sample_date"], "left_anti")
-    state.publish(carried.unionByName(rebuilt.select(*carried.columns)), batch_id)
-    return True
+
+    def rebuild(new: DataFrame, received: DataFrame):
+        touched = filter_window(new, "sample_num", window).select(day.alias("sample_date")).distinct()
+        received = received.withColumn("__day", day)
+        rows = received.join(touched, received["__day"] == touched["sample_date"], "left_semi").drop("__day")
+        return (build_sheet(rows, analytes, events, window, rules),
+                lambda old: null_safe_join(old, touched, ["sample_date"], "left_anti"))
+
+    sensor_rows = batch.where(F.col("storet_num").isin(cal.sensor_codes(rules)))
+    return state.apply(sensor_rows, stream, batch_id, [day], rebuild, [F.col("sample_date")])
 
 
 def start_calibration_stream(readings: DataFrame, state: VersionedTable, analytes: DataFrame,
@@ -69,7 +67,7 @@ def start_calibration_stream(readings: DataFrame, state: VersionedTable, analyte
     return (
         readings.writeStream
         .foreachBatch(lambda df, batch_id: apply_readings(
-            state, df, batch_id, analytes, events, window, rules))
+            state, df, batch_id, analytes, events, window, rules, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
         .trigger(**trigger_options(trigger_interval))
         .start()

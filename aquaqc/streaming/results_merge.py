@@ -23,31 +23,36 @@ from aquaqc.sources.tables import LabTables
 from aquaqc.streaming.state import VersionedTable, trigger_options
 
 RESULTS_SCHEMA = LAB_TABLES["results"]
+BACKFILL = "backfill"
 
 
 def curated_results(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA)
 
 
-def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of entered rows; returns False when the batch was already applied."""
-    if store.is_applied(batch_id):
-        return False
-    buckets = store.append_raw(batch, batch_id, [F.col(k) for k in RESULT_KEYS])
-    keys = store.raw(batch_id, batch_only=True).select(*RESULT_KEYS).distinct()
-    received = store.raw(batch_id, buckets)
-    touched = null_safe_join(received, keys, list(RESULT_KEYS), "left_semi")
-    carried = null_safe_join(store.current(), keys, list(RESULT_KEYS), "left_anti")
-    store.publish(carried.unionByName(dedup_results(touched)), batch_id)
-    return True
+def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int, stream: str = "batches",
+                mark: str | None = None) -> bool:
+    """Merge one batch of entered rows; returns False when this stream's batch was already applied."""
+    def rebuild(new: DataFrame, received: DataFrame):
+        keys = new.select(*RESULT_KEYS).distinct()
+        touched = null_safe_join(received, keys, list(RESULT_KEYS), "left_semi")
+        return dedup_results(touched), lambda old: null_safe_join(old, keys, list(RESULT_KEYS), "left_anti")
+
+    unit = [F.col(k) for k in RESULT_KEYS]
+    return store.apply(batch, stream, batch_id, unit, rebuild, unit, mark)
 
 
 def start_merge_stream(entered: DataFrame, store: VersionedTable,
                        checkpoint_location: str,
                        trigger_interval: str | None = None) -> StreamingQuery:
-    """Run the merge over a stream of entered rows, one merge per micro-batch."""
+    """Run the merge over a stream of entered rows, one merge per micro-batch.
+
+    The stream is known by its checkpoint: a new checkpoint is a new stream,
+    whose batches are all merged.
+    """
     return (
-        entered.writeStream.foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id))
+        entered.writeStream
+        .foreachBatch(lambda df, batch_id: merge_batch(store, df, batch_id, checkpoint_location))
         .option("checkpointLocation", checkpoint_location)
         .trigger(**trigger_options(trigger_interval))
         .start()
@@ -55,16 +60,22 @@ def start_merge_stream(entered: DataFrame, store: VersionedTable,
 
 
 def backfill(spark: SparkSession, results: DataFrame, store: VersionedTable) -> DataFrame:
-    """Replay the results history into ``store`` one entry year per batch, oldest first.
+    """Merge the rows entered since the last backfill into ``store``, one entry year per batch.
 
-    Years already applied are skipped, so an interrupted backfill resumes at
-    the next year.  Returns the curated table.
+    Each batch records the latest entry time it holds, and the next backfill
+    takes the rows entered after it, so an interrupted one resumes where it
+    stopped and rows added later in a year are merged too.  Returns the curated
+    table.
     """
+    done = [c for c in store.commits() if c.stream == BACKFILL]
+    entered = F.col("entered_at").cast("timestamp_ntz")
+    if done:
+        results = results.where(entered > F.lit(done[-1].mark).cast("timestamp_ntz"))
     year = F.year("entered_at")
-    years = [r["y"] for r in results.select(year.alias("y")).distinct().orderBy("y").collect()]
-    for batch_id, y in enumerate(years):
-        cond = year.isNull() if y is None else (year == y)
-        merge_batch(store, results.where(cond), batch_id)
+    spans = results.groupBy(year.alias("y")).agg(F.max(entered).cast("string").alias("mark")).collect()
+    for batch_id, r in enumerate(sorted(spans, key=lambda r: r["y"] or 0), done[-1].batch_id + 1 if done else 0):
+        merge_batch(store, results.where(year.eqNullSafe(F.lit(r["y"]))), batch_id, BACKFILL,
+                    r["mark"] or "0001-01-01")
     return store.current()
 
 

@@ -112,11 +112,11 @@ def test_unit_options_keep_values_and_convert_loq(spark):
 def test_window_range_reaches_the_parquet_scan(spark, capsys):
     import os
 
-    from aquaqc.config import FULL_HISTORY
     from aquaqc.plans.chemistry import filter_date_window
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    filter_date_window(spark, tables, FULL_HISTORY).select("loc_id").explain("formatted")
+    window = DateWindow(dt.date(2019, 1, 1), dt.date(2024, 12, 31))
+    filter_date_window(spark, tables, window).select("loc_id").explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(sample_num,20190101)" in plan
     assert "LessThan(sample_num,20250101)" in plan
@@ -158,3 +158,11 @@ def test_conform_table_names_missing_columns(spark):
 
     with pytest.raises(ValueError, match="anl_short"):
         conform_table(spark.createDataFrame([("00094",)], "storet_num string"), "analytes")
+
+
+def test_without_a_window_every_valid_day_counts(spark):
+    from aquaqc.config import FULL_HISTORY
+    from aquaqc.functions.dates import filter_window
+
+    ids = spark.createDataFrame([("20260314-1",), ("19991231x",), ("20240230a",), ("x",), (None,)], "id string")
+    assert {r["id"] for r in filter_window(ids, "id", FULL_HISTORY).collect()} == {"20260314-1", "19991231x"}

@@ -5,12 +5,14 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from aquaqc.config import FULL_HISTORY
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.plans import chemistry, report
 from aquaqc.schemas import LAB_TABLES
-from aquaqc.streaming.results_merge import curated_results, merge_batch
+from aquaqc.streaming.results_merge import backfill, curated_results, merge_batch
 
 
 def multiset(df):
@@ -51,7 +53,7 @@ def test_run_qc_writes_tables_equal_to_the_jobs_and_reruns_identically(spark, da
     assert first == second
     screened = chemistry.screen_chemistry(spark, tables)
     assert first["screen_chemistry"] == screened.count()
-    root = os.path.join(out, "QC_Report_2019-01-01_to_2024-12-31")
+    root = os.path.join(out, FULL_HISTORY.label)
     written = spark.read.schema(screened.schema).parquet(os.path.join(root, "screen_chemistry"))
     assert multiset(written.select(*screened.columns)) == multiset(screened)
     rates = spark.read.parquet(os.path.join(root, "fail_rate_by_parameter"))
@@ -62,7 +64,7 @@ def test_detail_tables_write_one_folder_per_group(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="aquaqc-detail-")
     counts = {r["qc_group"]: r["rows"] for r in report.write_detail_tables(spark, tables, out_dir=out).collect()}
-    folder = os.path.join(out, "QC_Report_2019-01-01_to_2024-12-31", "detail")
+    folder = os.path.join(out, FULL_HISTORY.label, "detail")
     groups = sorted(n.split("=", 1)[1] for n in os.listdir(folder) if n.startswith("qc_group="))
     assert groups == sorted(counts)
     expected = {r["qc_group"]: r["rows"] for r in chemistry.split_by_qc_group(spark, tables).collect()
@@ -103,3 +105,44 @@ def test_late_field_results_revise_screened_verdicts(spark, data_dir):
     assert multiset(state.current()) == multiset(full)
     assert multiset(qc_only) != multiset(full)
     assert not ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
+
+
+def test_a_new_stream_on_existing_state_loses_nothing(spark):
+    store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
+    first, second = [("a", "A", 1.0, 2)], [("b", "B", 2.0, 3)]
+    assert merge_batch(store, rows(spark, first), 0, "one checkpoint")
+    assert merge_batch(store, rows(spark, second), 0, "another checkpoint")
+    assert multiset(store.current()) == multiset(dedup_results(rows(spark, first + second)))
+
+
+def test_backfill_resumes_within_a_year(spark):
+    store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
+    early = [("a", "A", 1.0, 2), ("b", "B", 2.0, 3)]
+    late = [("a", "C", 3.0, 9), ("c", "D", 4.0, 10)]
+    backfill(spark, rows(spark, early), store)
+    assert multiset(backfill(spark, rows(spark, early + late), store)) == \
+        multiset(dedup_results(rows(spark, early + late)))
+
+
+def test_a_stop_before_the_commit_is_repaired_by_the_next_run(spark, monkeypatch):
+    store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
+    merge_batch(store, rows(spark, [("a", "A", 1.0, 2)]), 0)
+
+    def stop(commit):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_batch(store, rows(spark, [("x", "X", 1.0, 3), ("a", "B", 2.0, 3)]), 1)
+    assert [r["sample_num"] for r in store.current().collect()] == ["20240101a"]
+    merge_batch(store, rows(spark, [("b", "B", 2.0, 3)]), 0, "other rows")
+    assert multiset(store.current()) == multiset(dedup_results(rows(spark, [("a", "A", 1.0, 2), ("b", "B", 2.0, 3)])))
+
+
+def test_a_second_report_leaves_nothing_of_the_first(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="aquaqc-report-")
+    report.write_detail_tables(spark, tables, out_dir=out)
+    report.run_qc(spark, tables, out_dir=out)
+    assert "detail" not in os.listdir(os.path.join(out, FULL_HISTORY.label))
