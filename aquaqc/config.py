@@ -19,22 +19,22 @@ NO_LOQ = "Can Not Be Calculated due to NA LOQ"
 
 @dataclass(frozen=True)
 class DateWindow:
-    """Inclusive range of sampling days, read from the yyyyMMdd id prefix."""
+    """Inclusive range of sampling days, read from the yyyyMMdd id prefix; None leaves a side open."""
 
-    start: dt.date
-    end: dt.date
+    start: dt.date | None = None
+    end: dt.date | None = None
 
     def __post_init__(self) -> None:
-        if self.start > self.end:
+        if self.start and self.end and self.start > self.end:
             raise ValueError(f"window start {self.start} is after its end {self.end}")
 
     @property
     def label(self) -> str:
-        return f"QC_Report_{self.start:%Y-%m-%d}_to_{self.end:%Y-%m-%d}"
+        return f"QC_Report_{self.start or 'first'}_to_{self.end or 'last'}"
 
 
-# The whole span the monitoring history covers; queries default to it.
-FULL_HISTORY = DateWindow(dt.date(2019, 1, 1), dt.date(2024, 12, 31))
+# Every sampling day there is; jobs default to it.
+FULL_HISTORY = DateWindow()
 
 
 @dataclass(frozen=True)

@@ -27,19 +27,19 @@ def id_year(id_col: Column) -> Column:
 
 
 def in_window(id_col: Column, window: DateWindow) -> Column:
-    """True for ids whose date lies in the inclusive window.
+    """True for ids whose date lies in the inclusive window; ids without a date are in none.
 
     The string range on the raw id is implied by the date test; it is added so
     that the Parquet scan can skip row groups on min/max statistics.
     """
-    lo = f"{window.start:%Y%m%d}"
-    hi = f"{window.end + dt.timedelta(days=1):%Y%m%d}"
-    d = sample_date(id_col)
-    return (
-        (id_col >= F.lit(lo))
-        & (id_col < F.lit(hi))
-        & d.between(F.lit(window.start), F.lit(window.end))
-    )
+    day = sample_date(id_col)
+    inside = day.isNotNull()
+    if window.start:
+        inside &= (id_col >= F.lit(f"{window.start:%Y%m%d}")) & (day >= F.lit(window.start))
+    if window.end:
+        after = window.end + dt.timedelta(days=1)
+        inside &= (id_col < F.lit(f"{after:%Y%m%d}")) & (day <= F.lit(window.end))
+    return inside
 
 
 def filter_window(df, id_name: str, window: DateWindow):

@@ -7,6 +7,7 @@ single time per job and later stages survive the loss of an executor.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,17 @@ from aquaqc.config import (
     DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules,
 )
 from aquaqc.operators import biology as bio
-from aquaqc.operators.chemistry import split_sediment
+from aquaqc.operators.chemistry import dedup_results, split_sediment
 from aquaqc.operators.summaries import fail_rates, report_rows, status_distribution, worst_first
 from aquaqc.plans.audits import coordinates
 from aquaqc.plans.biology import biology_run, score_distribution, score_statistics
 from aquaqc.plans.calibration import calibration_run
 from aquaqc.plans.chemistry import chemistry_run, rpd_summary
 from aquaqc.schemas import LAB_TABLES
-from aquaqc.session import work_dir
+from aquaqc.session import fresh_folder, materialize, work_dir
 from aquaqc.sources.tables import LabTables, read_table
-from aquaqc.sources.writers import read_written, row_counts, write_table
+from aquaqc.sources.writers import fixed, publish_folder, read_written, row_counts, write_table
+
 
 def with_review_columns(screened: DataFrame) -> DataFrame:
     """Empty reviewer columns and a failure flag for manual review."""
@@ -46,12 +48,19 @@ def write_detail(screened: DataFrame, path: str) -> DataFrame:
     return written.groupBy("qc_group").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def new_report(spark: SparkSession, window: DateWindow, out_dir: str | None) -> str:
+    """A new folder beside the window's report, for ``publish_folder`` to put in its place."""
+    out = (out_dir or work_dir(spark, "qc_reports")).rstrip("/")
+    return f"{out}/_new/{uuid.uuid4().hex}/{window.label}"
+
+
 def write_detail_tables(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                         rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Write screened chemistry per report group under the window's report folder."""
-    out = out_dir or work_dir(spark, "qc_reports")
-    path = f"{out.rstrip('/')}/{window.label}/detail"
-    return write_detail(chemistry_run(spark, tables_dir, window, rules).screened, path)
+    new = new_report(spark, window, out_dir)
+    counts = fixed(write_detail(chemistry_run(spark, tables_dir, window, rules).screened, f"{new}/detail"))
+    publish_folder(spark, f"{new}/detail", f"{report_folder(new)}/detail")
+    return counts
 
 
 def summaries(screened: DataFrame) -> dict[str, DataFrame]:
@@ -59,7 +68,8 @@ def summaries(screened: DataFrame) -> dict[str, DataFrame]:
     return {
         "fail_rate_by_location": worst_first(fail_rates(screened, ["loc_id"]), "loc_id"),
         "fail_rate_by_parameter": worst_first(fail_rates(screened, ["parameter"]), "parameter"),
-        "fail_rate_by_year": fail_rates(screened, [F.substring("qc_sample", 1, 4).alias("year")]),
+        "fail_rate_by_year": worst_first(
+            fail_rates(screened, [F.substring("qc_sample", 1, 4).alias("year")]), "year"),
         "status_distribution": status_distribution(screened),
         "rpd_statistics": rpd_summary(screened),
     }
@@ -72,6 +82,12 @@ def bio_summaries(scores: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def report_folder(new: str) -> str:
+    """Where the report written to the folder ``new`` belongs."""
+    out, _, rest = new.rpartition("/_new/")
+    return f"{out}/{rest.partition('/')[2]}"
+
+
 @dataclass
 class ReportPaths:
     root: str
@@ -82,8 +98,11 @@ class ReportPaths:
 
 def write_report(spark: SparkSession, tables_dir: str, window: DateWindow, rules: QCRules,
                  out_dir: str | None) -> dict[str, tuple[str, StructType]]:
-    """Write every report table of one window; returns each table's path and schema."""
-    out = ReportPaths(f"{(out_dir or work_dir(spark, 'qc_reports')).rstrip('/')}/{window.label}")
+    """Write every report table of one window; returns each table's path and schema.
+
+    The tables are written to a new folder, which takes the report's place at the end.
+    """
+    out = ReportPaths(new_report(spark, window, out_dir))
     written: dict[str, tuple[str, StructType]] = {}
 
     def save(name: str, df: DataFrame, partition_by=()) -> DataFrame:
@@ -112,7 +131,8 @@ def write_report(spark: SparkSession, tables_dir: str, window: DateWindow, rules
 
     # Calibration: the sheet, the lake profile days apart, and the standards passed through.
     c = calibration_run(spark, tables_dir, window, rules)
-    sheet = save("calibration_tracking", c.sheet)
+    sheet = materialize(c.sheet, "calibration_sheet")
+    save("calibration_tracking", sheet.where("not is_profile"))
     save("lake_profile_days", sheet.where("is_profile"))
     save("scan_standards", c.standards)
 
@@ -127,12 +147,16 @@ def run_qc(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTO
            rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Run every branch of the QC job for one window and write its tables.
 
-    Tables go to ``<out_dir>/QC_Report_<start>_to_<end>/<table>``; each is
-    overwritten whole, so a rerun of the same window, after a complete or an
-    interrupted run, leaves the same tables.  An empty branch writes empty
+    Tables go to ``<out_dir>/QC_Report_<start>_to_<end>/<table>``.  The folder
+    is replaced as a whole once all are written, so it never mixes two runs, and
+    an interrupted run leaves the earlier report as it was.  An empty branch writes empty
     tables with their full schema.  Returns rows written per output.
     """
-    return row_counts(spark, write_report(spark, tables_dir, window, rules, out_dir))
+    written = write_report(spark, tables_dir, window, rules, out_dir)
+    counts = fixed(row_counts(spark, written))
+    new = written["screen_chemistry"][0].rpartition("/")[0]
+    publish_folder(spark, new, report_folder(new))
+    return counts
 
 
 def qc_report(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
@@ -144,13 +168,16 @@ def qc_report(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HI
     screened = spark.read.schema(schema).parquet(path)
     detail = write_detail(screened, path.rsplit("/", 1)[0] + "/detail").select(
         F.concat(F.lit("detail/"), F.col("qc_group")).alias("output"), "rows")
-    return row_counts(spark, written).unionByName(detail)
+    counts = fixed(row_counts(spark, written).unionByName(detail))
+    new = path.rpartition("/")[0]
+    publish_folder(spark, new, report_folder(new))
+    return counts
 
 
 def ingest_lab_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the ten lab tables with their declared schemas, write them for later stages,
     and report rows read and rows with a NULL first column per table."""
-    root = (out_dir or work_dir(spark, "lab_tables")).rstrip("/")
+    root = (out_dir or fresh_folder(spark, "lab_tables")).rstrip("/")
     parts = []
     for name, schema in LAB_TABLES.items():
         df = read_table(spark, tables_dir, name)
@@ -164,7 +191,7 @@ def ingest_lab_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return fixed(out)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
@@ -178,7 +205,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow =
         "qc_results_in_window": chem.qc_results,
         "qc_samples": chem.qc_samples,
         "results_in_window": chem.results,
-        "results_deduplicated": chem.field_results,
+        "results_deduplicated": dedup_results(chem.results),
         "analytes": t.analytes,
         "qc_biosamples_in_window": b.headers,
         "qc_bioresults_loaded": b.qc_taxa,

@@ -44,3 +44,27 @@ def row_counts(spark: SparkSession, tables: dict[str, tuple[str, StructType]]) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def fixed(counts: DataFrame) -> DataFrame:
+    """Compute a short table of counts now, so that later changes to the files do not reach it."""
+    return counts.sparkSession.createDataFrame(counts.collect(), counts.schema)
+
+
+def publish_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the written folder ``new`` in the place of ``path``.
+
+    A folder that is there already moves aside to ``<path>_replaced_<n>``, where
+    readers that have it open still find it; nothing is deleted.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(new), hadoop.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if files.exists(target):
+        n = 1
+        while files.exists(old := hadoop.Path(f"{path}_replaced_{n}")):
+            n += 1
+        files.rename(target, old)
+    if not files.rename(source, target):
+        raise OSError(f"could not move {new} to {path}")
