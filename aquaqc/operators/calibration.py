@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +127,12 @@ def calibration_sheet(days: DataFrame, latest: DataFrame, rules: QCRules) -> Dat
 def last_calibration_before(probes: DataFrame, events: DataFrame) -> DataFrame:
     """Greatest calibration date strictly before each probe's day, per (sample_date, sensor).
 
-    Probes are (day, sensor) pairs, bounded by calendar days times sensors;
-    events come from the calibration logs.  The sensor equality keeps the
-    range join an equi-join.
+    Probes and events stand in one row of days for each sensor, at most one row
+    of each kind a day, along which the last calibration is carried forward.
     """
-    e = events.select(F.col("sensor").alias("e_sensor"), F.col("cal_date").alias("e_date"))
-    j = probes.join(e, (probes["sensor"] == e["e_sensor"]) & (e["e_date"] < probes["sample_date"]), "left")
-    return j.groupBy("sample_date", "sensor").agg(F.max("e_date").alias("last_calibration"))
+    days = probes.select("sensor", F.col("sample_date").alias("day"), F.lit(None).cast("date").alias("event")).union(
+        events.select("sensor", F.col("cal_date").alias("day"), F.col("cal_date").alias("event")))
+    earlier = Window.partitionBy("sensor").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("last_calibration", F.max("event").over(earlier))
+    return carried.where(F.col("event").isNull()).select(
+        F.col("day").alias("sample_date"), "sensor", "last_calibration")

@@ -19,16 +19,13 @@ from aquaqc.functions.rules import (
     criteria1, criteria2, impute_half_loq, overall_status, qc_group, rpd, trim_whitespace,
 )
 from aquaqc.operators.dedup import keep_conflicts
-from aquaqc.operators.joins import checked_broadcast, null_safe_join
+from aquaqc.operators.joins import null_safe_join
 from aquaqc.schemas import PAIR_COLUMNS
 from aquaqc.session import materialize
 
 RESULT_KEYS = ("loc_id", "sample_num", "storet_num")
 RESULT_TEXTS = ("text_value",)
 
-# Largest partner key set that is broadcast to the field-results scan.
-PARTNER_KEYS_BROADCAST_ROWS = 500_000
-
 
 def dedup_results(results: DataFrame) -> DataFrame:
     """Field results with agreeing repeats collapsed and conflicting reports kept."""
@@ -130,10 +127,9 @@ def field_partners(results: DataFrame, qc_results: DataFrame, qc_samples: DataFr
     before deduplicating gives exactly the rows a full deduplication would
     pair, while the expensive step only sees the keys that matter.
     """
-    # The key set grows with the QC results, so it is written once and broadcast
-    # only when its row count is under the limit; beyond it the join shuffles.
+    # The keys are written, so Spark knows their size and picks the join by it.
     keys = materialize(partner_keys(qc_results, qc_samples), "partner_keys")
-    wanted = null_safe_join(results, checked_broadcast(keys, PARTNER_KEYS_BROADCAST_ROWS),
+    wanted = null_safe_join(results, keys,
                             list(RESULT_KEYS), "left_semi")
     # Deduplication reads its input twice; the QC-sized subset is written once so the
     # full field-results scan runs a single time.

@@ -8,8 +8,9 @@ which makes the result independent of input order.
 
 The plan is built for skew: one partial aggregate per key finds both the
 conflict flag and the least row, so a hot key is combined map-side and never
-gathered into one task; only keys in conflict are joined back to fetch their
-full rows.
+gathered into one task.  Its result is written once, which starts a job; a second
+scan fetches the full rows of the keys in conflict, whose written size lets Spark
+choose the join.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from aquaqc.functions.nulls import nulls_last_key, text_identity
 from aquaqc.operators.joins import null_safe_join
+from aquaqc.session import materialize
 
 
 def keep_conflicts(
@@ -35,14 +37,14 @@ def keep_conflicts(
     if sorted(order_cols) != sorted(c for c in cols if c not in keys):
         raise ValueError("order_cols must list every non-key column exactly once")
     ident = text_identity(*texts)
-    summary = df.groupBy(*keys).agg(
+    summary = materialize(df.groupBy(*keys).agg(
         (F.min(ident) != F.max(ident)).alias("__conflict"),
         F.min(nulls_last_key(*order_cols)).alias("__least"),
-    )
+    ), "key_summaries")
     agreed = summary.where(~F.col("__conflict")).select(
         *[F.col(k) for k in keys],
         *[F.col("__least")[c].alias(c) for c in order_cols],
     )
-    conflict_keys = summary.where(F.col("__conflict")).select(*keys)
+    conflict_keys = materialize(summary.where(F.col("__conflict")).select(*keys), "disputed_keys")
     disputed = null_safe_join(df, conflict_keys, list(keys), "left_semi")
     return agreed.select(*cols).unionByName(disputed.select(*cols))

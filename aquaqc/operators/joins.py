@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 
 _counter = itertools.count()
 
-# Lookup tables are broadcast only when a row count confirms they are small.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The count reads only the lookup table itself, which is cheap for the
-    fixed-size dimensions this is used on.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def null_safe_join(
     left: DataFrame,

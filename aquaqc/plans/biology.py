@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aquaqc.config import DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules
 from aquaqc.functions.dates import id_year
 from aquaqc.operators import biology as bio
-from aquaqc.operators.joins import checked_broadcast, null_safe_join
+from aquaqc.operators.joins import null_safe_join
 from aquaqc.operators.stats import exact_median
 from aquaqc.operators.summaries import share_of_total
 from aquaqc.sources.tables import LabTables
@@ -31,7 +31,7 @@ def biology_run(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_
     qc_taxa = bio.select_qc_taxa(t.qc_bioresults, headers, window, rules)
     field_taxa = bio.select_field_taxa(t.bioresults, headers)
     aligned = bio.align_taxa(qc_taxa, headers, field_taxa)
-    pairs = bio.describe_pairs(aligned, checked_broadcast(t.taxa), checked_broadcast(t.sample_type_codes))
+    pairs = bio.describe_pairs(aligned, t.taxa, t.sample_type_codes)
     return BiologyRun(headers, qc_taxa, field_taxa, pairs)
 
 

@@ -12,7 +12,7 @@ from aquaqc.functions.dates import filter_window
 from aquaqc.functions.rules import ratio
 from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
-from aquaqc.operators.joins import checked_broadcast, null_safe_join
+from aquaqc.operators.joins import null_safe_join
 from aquaqc.sources.calibration_logs import calibration_events, parse_sensor_logs, parse_standards
 from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
@@ -36,11 +36,10 @@ def calibration_run(spark: SparkSession, tables_dir: str, window: DateWindow = F
     # codes before deduplicating is exact and shrinks the deduplicated set.
     sensor_rows = filter_window(t.results, "sample_num", window).where(
         F.col("storet_num").isin(cal.sensor_codes(rules)))
-    readings = cal.sensor_readings(dedup_results(sensor_rows), rules)
-    # Days and required sensors both start from the distinct (day, code) pairs,
-    # a calendar-bounded table written once so the readings are deduplicated once.
+    # Written once, so that the readings are deduplicated once for all that reads them.
+    readings = materialize(cal.sensor_readings(dedup_results(sensor_rows), rules), "readings")
     per_day = materialize(cal.day_codes(readings), "day_codes")
-    days = cal.sampling_days(per_day, checked_broadcast(t.analytes))
+    days = cal.sampling_days(per_day, t.analytes)
     required = cal.required_sensors(per_day, cal.sensor_rule_table(spark, rules.sensors))
     lines = t.calibration_log_lines
     events = calibration_events(parse_sensor_logs(lines))
@@ -126,26 +125,27 @@ def sensor_days_missing_calibration(spark: SparkSession, tables_dir: str,
 
 
 def calibration_gaps(latest: DataFrame) -> DataFrame:
-    """Runs of consecutive required sampling days without a valid calibration, per sensor.
+    """Runs of consecutive required sampling days without a valid calibration, per sensor and year.
 
     Islands are found with two row numbers over each sensor's days; a sensor's
     rows are one per sampling day, so a window holds at most the calendar days
     of the history.
     """
-    by_sensor = Window.partitionBy("sensor").orderBy("sample_date")
-    by_status = Window.partitionBy("sensor", "status").orderBy("sample_date")
+    year = F.year("sample_date")
+    by_sensor = Window.partitionBy("sensor", year).orderBy("sample_date")
+    by_status = Window.partitionBy("sensor", year, "status").orderBy("sample_date")
     islands = latest.select(
         "sensor", "sample_date", "status",
         (F.row_number().over(by_sensor) - F.row_number().over(by_status)).alias("island"))
-    return islands.where(F.col("status") == FAIL).groupBy("sensor", "island").agg(
+    return islands.where(F.col("status") == FAIL).groupBy("sensor", year, "island").agg(
         F.min("sample_date").alias("run_start"), F.max("sample_date").alias("run_end"),
-        F.count(F.lit(1)).alias("failed_days")).drop("island")
+        F.count(F.lit(1)).alias("failed_days")).select("sensor", "run_start", "run_end", "failed_days")
 
 
 def sensor_calibration_gaps(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                             rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    """Per sensor and year of the run's start: failed sampling days, the number of runs of
-    consecutive failed days, and the longest run with its first and last day."""
+    """Per sensor and year: failed sampling days, the number of runs of consecutive failed
+    days, and the longest run with its first and last day.  A run ends with its year."""
     runs = calibration_gaps(latest_calibration(spark, tables_dir, window, rules)).withColumn(
         "year", F.year("run_start").cast("bigint"))
     longest = Window.partitionBy("sensor", "year").orderBy(

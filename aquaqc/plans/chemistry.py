@@ -2,7 +2,8 @@
 
 Every job takes a Spark session and the folder holding the lab tables, plus a
 sampling-day window (default: the full monitoring history) and the rule set.
-Jobs return lazy DataFrames; nothing is collected to the driver.
+The pairs, which are as many as the QC results, are written once when a job is
+built; the DataFrame that it returns reads them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from aquaqc.functions.dates import filter_window, sample_date
 from aquaqc.functions.nulls import in_set, nulls_last_key, value_identity
 from aquaqc.functions.rules import ratio
 from aquaqc.operators import chemistry as chem
-from aquaqc.operators.joins import checked_broadcast, null_safe_join
+from aquaqc.operators.joins import null_safe_join
 from aquaqc.operators.stats import exact_median
 from aquaqc.operators.summaries import (
     fail_rates, report_rows, status_distribution as verdict_shares, verdict_counts,
@@ -32,12 +33,11 @@ from aquaqc.sources.tables import LabTables
 
 @dataclass
 class ChemistryRun:
-    """The stages of one chemistry run, as lazy DataFrames."""
+    """The stages of one chemistry run."""
 
     qc_results: DataFrame
     qc_samples: DataFrame
     results: DataFrame
-    field_results: DataFrame
     analytes: DataFrame
     raw_pairs: DataFrame
     pairs: DataFrame
@@ -51,14 +51,13 @@ def build_chemistry(qc_results: DataFrame, qc_samples: DataFrame, results: DataF
     """The chemistry plan over given inputs: window, deduplicate, pair, screen."""
     qc = filter_window(qc_results, "qc_sample", window)
     res = filter_window(results, "sample_num", window)
-    field = chem.dedup_results(res)
     partners = chem.field_partners(res, qc, qc_samples)
     # The pairs are QC-sized and read several times by later stages, so they are written once.
     raw = materialize(chem.raw_pairs(qc, qc_samples, partners, analytes, rules), "raw_pairs")
     pairs = materialize(chem.dedup_pairs(raw, rules), "pairs")
     graded = chem.grade_pairs(pairs, rules)
     screened = chem.route_groups(chem.override_nitrogen(graded, rules), rules)
-    return ChemistryRun(qc, qc_samples, res, field, analytes, raw, pairs, graded, screened)
+    return ChemistryRun(qc, qc_samples, res, analytes, raw, pairs, graded, screened)
 
 
 def chemistry_run(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
@@ -72,10 +71,11 @@ def chemistry_run(spark: SparkSession, tables_dir: str, window: DateWindow = FUL
     t = LabTables(spark, tables_dir)
     qc, res = t.qc_results, t.results
     if entered_before is not None:
-        cutoff = F.lit(entered_before).cast("timestamp_ntz")
+        # As text, so that no time zone shifts it.
+        cutoff = F.lit(entered_before.isoformat(" ")).cast("timestamp_ntz")
         qc = qc.where(F.col("entered_at") <= cutoff)
         res = res.where(F.col("entered_at") <= cutoff)
-    return build_chemistry(qc, t.qc_samples, res, checked_broadcast(t.analytes), window, rules)
+    return build_chemistry(qc, t.qc_samples, res, t.analytes, window, rules)
 
 
 # -- field results -------------------------------------------------------------------------
@@ -301,7 +301,7 @@ def fail_rate_by_year(spark: SparkSession, tables_dir: str, window: DateWindow =
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
     s = screen_chemistry(spark, tables_dir, window, rules)
     rates = fail_rates(s, [F.substring("qc_sample", 1, 4).alias("year")])
-    return rates.orderBy(F.col("qc_group").asc_nulls_last(), F.col("year").asc_nulls_last())
+    return worst_first(rates, "year")
 
 
 def status_distribution(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
