@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from functools import cache
+from functools import cache, lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from aquaqc.llm.corpus import read_table, text_or_empty
 from aquaqc.llm.pieces import Memory, stretches
 
-PAIRS_KEPT = 1 << 20
+KEPT = 1 << 17  # pairs of tokens, and stretches of text, that a worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,6 +36,7 @@ class PrefixEncoder:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.stands_alone = cache(lambda token: self.merge(self.bytes_of[token]) == [self.bytes_of[token]])
 
     def merge(self, data: bytes) -> list[bytes]:
         """The definition: join the neighbours of lowest rank until none can be joined."""
@@ -55,17 +56,25 @@ class PrefixEncoder:
         if found is None:
             a, b = self.bytes_of[before], self.bytes_of[token]
             found = self.merge(a + b) == [a, b]
-            if len(self.pairs) >= PAIRS_KEPT:
+            if len(self.pairs) >= KEPT:
                 self.pairs.clear()
             self.pairs[before, token] = found
         return found
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The one token that can end the encoding of ``data[:end]``; ``last`` has the shorter prefixes'."""
+        rank, known = self.ranks.get, self.pairs.get
         for start in range(max(0, end - self.longest), end):
-            token = self.ranks.get(data[start:end])
-            if token is not None and (self.may_follow(last[start - 1], token) if start
-                                      else self.merge(data[:end]) == [data[:end]]):
+            token = rank(data[start:end])
+            if token is None:
+                continue
+            if start:
+                fits = known((last[start - 1], token))
+                if fits is None:
+                    fits = self.may_follow(last[start - 1], token)
+            else:
+                fits = self.stands_alone(token)
+            if fits:
                 return token
         raise ValueError("the vocabulary lacks a byte of the text")
 
@@ -110,8 +119,8 @@ class TextCodec:
 
     def __init__(self, path: str):
         self.encoder = PrefixEncoder(read_ranks(path))
-        self.known = Memory(lambda pieces: array("I", [
-            i for p in pieces for i in self.encoder.encode_piece(p)]).tobytes())
+        piece = lru_cache(2 * KEPT)(lambda p: array("I", self.encoder.encode_piece(p)).tobytes())
+        self.known = Memory(lambda pieces: b"".join(map(piece, pieces)), KEPT)
 
     def encode(self, text: str) -> bytes:
         return b"".join([self.known[part] for part in stretches(text)])
