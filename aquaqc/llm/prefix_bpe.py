@@ -22,6 +22,7 @@ from aquaqc.llm.corpus import read_table, text_or_empty
 from aquaqc.llm.pieces import Memory, stretches
 
 KEPT = 1 << 17  # pairs of tokens, and stretches of text, that a worker remembers
+SHARED = 8  # bytes of the longest prefix whose last token is stored for other pieces
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,6 +37,7 @@ class PrefixEncoder:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.prefixes: dict[bytes | None, int] = {}
         self.stands_alone = cache(lambda token: self.merge(self.bytes_of[token]) == [self.bytes_of[token]])
 
     def merge(self, data: bytes) -> list[bytes]:
@@ -55,7 +57,7 @@ class PrefixEncoder:
         found = self.pairs.get((before, token))
         if found is None:
             a, b = self.bytes_of[before], self.bytes_of[token]
-            found = self.merge(a + b) == [a, b]
+            found = a + b not in self.ranks and self.merge(a + b) == [a, b]
             if len(self.pairs) >= KEPT:
                 self.pairs.clear()
             self.pairs[before, token] = found
@@ -79,9 +81,21 @@ class PrefixEncoder:
         raise ValueError("the vocabulary lacks a byte of the text")
 
     def append(self, data: bytes, last: list[int]) -> list[int]:
-        """Extend the table ``last`` of a prefix of ``data`` to all of it, in place."""
+        """Extend the table ``last`` of a prefix of ``data`` to all of it, in place.
+
+        Words share their beginnings, so the entries of short prefixes are stored.
+        """
+        stored = self.prefixes
         for end in range(len(last) + 1, len(data) + 1):
-            last.append(self.last_token(data, end, last))
+            prefix = data[:end] if end <= SHARED else None
+            token = stored.get(prefix)
+            if token is None:
+                token = self.last_token(data, end, last)
+                if prefix is not None:
+                    if len(stored) >= KEPT:
+                        stored.clear()
+                    stored[prefix] = token
+            last.append(token)
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
