@@ -36,7 +36,7 @@ class PrefixEncoder:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by both ids in one number, which takes less memory
         self.prefixes: dict[bytes | None, int] = {}
         self.stands_alone = cache(lambda token: self.merge(self.bytes_of[token]) == [self.bytes_of[token]])
 
@@ -54,13 +54,13 @@ class PrefixEncoder:
 
     def may_follow(self, before: int, token: int) -> bool:
         """Whether merging leaves the two tokens apart and whole when they stand side by side."""
-        found = self.pairs.get((before, token))
+        found = self.pairs.get(before << 32 | token)
         if found is None:
             a, b = self.bytes_of[before], self.bytes_of[token]
             found = a + b not in self.ranks and self.merge(a + b) == [a, b]
-            if len(self.pairs) >= KEPT:
+            if len(self.pairs) >= 4 * KEPT:
                 self.pairs.clear()
-            self.pairs[before, token] = found
+            self.pairs[before << 32 | token] = found
         return found
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
@@ -71,7 +71,7 @@ class PrefixEncoder:
             if token is None:
                 continue
             if start:
-                fits = known((last[start - 1], token))
+                fits = known(last[start - 1] << 32 | token)
                 if fits is None:
                     fits = self.may_follow(last[start - 1], token)
             else:
