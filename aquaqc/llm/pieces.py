@@ -31,22 +31,22 @@ def stretches(text: str) -> list[str]:
 
 
 class Memory(dict):
-    """``make(pieces)`` for a stretch of text, made once and then remembered.
+    """``make(part)`` for a part of a text, made once and then remembered.
 
-    The memory is emptied when it holds ``limit`` stretches, and long stretches
+    The memory is emptied when it holds ``limit`` parts, and long parts
     are not kept, which bounds it; results do not depend on either.
     """
 
-    def __init__(self, make: Callable[[list[str]], Any], limit: int = 1 << 19, longest: int = 64):
+    def __init__(self, make: Callable[[str], Any], limit: int = 1 << 19, longest: int = 64):
         super().__init__()
         self.make, self.limit, self.longest = make, limit, longest
 
-    def __missing__(self, stretch: str) -> Any:
-        made = self.make(split_pieces(stretch))
-        if len(stretch) <= self.longest:
+    def __missing__(self, part: str) -> Any:
+        made = self.make(part)
+        if len(part) <= self.longest:
             if len(self) >= self.limit:
                 self.clear()
-            self[stretch] = made
+            self[part] = made
         return made
 
 

@@ -10,19 +10,20 @@ are unchanged.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from array import array
-from functools import cache, lru_cache
+from functools import cache
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.corpus import read_table, text_or_empty
-from aquaqc.llm.pieces import Memory, stretches
+from aquaqc.llm.pieces import Memory, split_pieces
 
-KEPT = 1 << 17  # pairs of tokens, and stretches of text, that a worker remembers
-SHARED = 8  # bytes of the longest prefix whose last token is stored for other pieces
+KEPT = 1 << 19  # pairs of tokens that a worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,70 +33,78 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class PrefixEncoder:
+    """Encode bytes by ranks in which every token ranks behind the two that it is joined from."""
+
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.pairs: dict[int, bool] = {}  # by both ids in one number, which takes less memory
-        self.prefixes: dict[bytes | None, int] = {}
-        self.stands_alone = cache(lambda token: self.merge(self.bytes_of[token]) == [self.bytes_of[token]])
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """The definition: join the neighbours of lowest rank until none can be joined."""
+        self.halves = cache(self._halves)
+        self.tokens = ahocorasick.Automaton()  # finds the tokens that end at each byte, longest first
+        for token, rank in ranks.items():
+            self.tokens.add_word(token.decode("latin-1"), (len(token), rank))
+        self.tokens.make_automaton()
+
+    def merge(self, data: bytes, below: float = math.inf) -> list[bytes]:
+        """The definition: join the neighbours of lowest rank until none ranks ``below``."""
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            ranked = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                      if a + b in self.ranks]
-            if not ranked:
+            rank, i = min((self.ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
-            _, i = min(ranked)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _halves(self, token: int) -> tuple[int, ...]:
+        """The two tokens that merging joins last to make this one; a byte has none."""
+        parts = self.merge(self.bytes_of[token], token)
+        return tuple(self.ranks[p] for p in parts) if len(parts) > 1 else ()
+
     def may_follow(self, before: int, token: int) -> bool:
-        """Whether merging leaves the two tokens apart and whole when they stand side by side."""
-        found = self.pairs.get(before << 32 | token)
-        if found is None:
-            a, b = self.bytes_of[before], self.bytes_of[token]
-            found = a + b not in self.ranks and self.merge(a + b) == [a, b]
-            if len(self.pairs) >= 4 * KEPT:
-                self.pairs.clear()
-            self.pairs[before << 32 | token] = found
-        return found
-
-    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
-        """The one token that can end the encoding of ``data[:end]``; ``last`` has the shorter prefixes'."""
-        rank, known = self.ranks.get, self.pairs.get
-        for start in range(max(0, end - self.longest), end):
-            token = rank(data[start:end])
-            if token is None:
-                continue
-            if start:
-                fits = known(last[start - 1] << 32 | token)
-                if fits is None:
-                    fits = self.may_follow(last[start - 1], token)
+        """Whether merging leaves the two tokens apart when they stand side by side.
+
+        Their joins are undone from the last one back.  The tokens stay apart
+        unless two parts that once met at the border would have been joined
+        before either of them grew; of equal ranks, the left join comes first.
+        """
+        left_grew = right_grew = math.inf
+        while True:
+            joined = self.ranks.get(self.bytes_of[before] + self.bytes_of[token], math.inf)
+            if joined < left_grew and joined <= right_grew:
+                return False
+            left, right = self.halves(before), self.halves(token)
+            if left and (before > token or not right):
+                left_grew, before = before, left[-1]
+            elif right:
+                right_grew, token = token, right[0]
             else:
-                fits = self.stands_alone(token)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a byte of the text")
+                return True
 
     def append(self, data: bytes, last: list[int]) -> list[int]:
-        """Extend the table ``last`` of a prefix of ``data`` to all of it, in place.
-
-        Words share their beginnings, so the entries of short prefixes are stored.
-        """
-        stored = self.prefixes
-        for end in range(len(last) + 1, len(data) + 1):
-            prefix = data[:end] if end <= SHARED else None
-            token = stored.get(prefix)
-            if token is None:
-                token = self.last_token(data, end, last)
-                if prefix is not None:
-                    if len(stored) >= KEPT:
-                        stored.clear()
-                    stored[prefix] = token
+        """Extend the table ``last`` of a prefix of ``data`` to all of it, in place."""
+        return self._extend(data.decode("latin-1"), last, len(data))
+
+    def _extend(self, data: str, last: list[int], upto: int) -> list[int]:
+        known, done = self.pairs, len(last)
+        for end, (length, token) in self.tokens.iter(data, max(0, done + 1 - self.longest), upto):
+            if end != done:
+                if end < done:
+                    continue
+                break
+            if end >= length:
+                before = last[end - length]
+                fits = known.get(before << 32 | token)
+                if fits is None:
+                    if len(known) >= KEPT:
+                        known.clear()
+                    fits = known[before << 32 | token] = self.may_follow(before, token)
+                if not fits:
+                    continue
             last.append(token)
+            done += 1
+        if done < upto:
+            raise ValueError("the vocabulary lacks a byte of the text")
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -105,11 +114,12 @@ class PrefixEncoder:
         longest token's length of them in a row equals the old ones.
         """
         edited = data[:start] + new + data[end:]
+        letters = edited.decode("latin-1")
         table, moved, same = last[:start], len(new) - (end - start), 0
         while len(table) < len(edited):
             if same == self.longest:
                 return edited, table + last[len(table) - moved:]
-            table.append(self.last_token(edited, len(table) + 1, table))
+            self._extend(letters, table, len(table) + 1)
             at = len(table) - 1
             same = same + 1 if at >= start + len(new) and last[at - moved] == table[-1] else 0
         return edited, table
@@ -133,11 +143,10 @@ class TextCodec:
 
     def __init__(self, path: str):
         self.encoder = PrefixEncoder(read_ranks(path))
-        piece = lru_cache(2 * KEPT)(lambda p: array("I", self.encoder.encode_piece(p)).tobytes())
-        self.known = Memory(lambda pieces: b"".join(map(piece, pieces)), KEPT)
+        self.known = Memory(lambda piece: array("I", self.encoder.encode_piece(piece)).tobytes())
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self.known[part] for part in stretches(text)])
+        return b"".join(map(self.known.__getitem__, split_pieces(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.encoder.bytes_of.__getitem__, array("I", ids)))

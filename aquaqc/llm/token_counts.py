@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.corpus import read_table, text_or_empty
-from aquaqc.llm.pieces import LibraryEncoder, Memory, stretches
+from aquaqc.llm.pieces import LibraryEncoder, Memory, split_pieces, stretches
 
 MODEL_TOKENS = 512
 
@@ -24,7 +24,8 @@ MODEL_TOKENS = 512
 class TokenCounter:
     def __init__(self, path: str):
         self.encoder = LibraryEncoder(path)
-        self.tokens = Memory(lambda pieces: sum(len(self.encoder.piece_ids(p)) for p in pieces))
+        self.tokens = Memory(
+            lambda part: sum(len(self.encoder.piece_ids(p)) for p in split_pieces(part)))
 
     def count(self, text: str) -> int:
         if self.encoder.has_added_token(text):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.corpus import read_table, text_or_empty
-from aquaqc.llm.pieces import LibraryEncoder, Memory, stretches
+from aquaqc.llm.pieces import LibraryEncoder, Memory, split_pieces, stretches
 from aquaqc.llm.simple8b import pack, unpack
 from aquaqc.session import fresh_folder
 
@@ -34,8 +34,8 @@ BLOCKS = "file int, before long, n_ids long, doc_ids array<long>, starts array<l
 class IdEncoder:
     def __init__(self, path: str):
         self.encoder = LibraryEncoder(path)
-        self.known = Memory(lambda pieces: array("I", [
-            i for p in pieces for i in self.encoder.piece_ids(p)]).tobytes())
+        self.known = Memory(lambda part: array("I", [
+            i for p in split_pieces(part) for i in self.encoder.piece_ids(p)]).tobytes())
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
