@@ -6,6 +6,7 @@ the operators treat the rows that share an id as one document, and say so.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +26,12 @@ def text_or_empty(text: str | Column) -> Column:
 def split_words(text: Column) -> Column:
     """The words of a text as an array; empty for a text without words."""
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def return_memory() -> None:
+    """Give the system back what Arrow kept of a Python worker's earlier batches.
+
+    A worker serves many tasks, and would hold the memory of its largest batch
+    while other stages need it.
+    """
+    pa.default_memory_pool().release_unused()

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaqc.llm.corpus import read_table, text_or_empty
+from aquaqc.llm.corpus import read_table, return_memory, text_or_empty
 from aquaqc.session import materialize
 
 MIN_WORDS = 25
@@ -74,6 +74,7 @@ def span_hashes(text: str | Column, min_words: int = MIN_WORDS) -> Column:
     """The different span hashes of a text."""
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
+        return_memory()
         return texts.map(lambda t: np.unique(spans(t, min_words)[2]))
 
     return hashes(text_or_empty(text))
@@ -83,6 +84,7 @@ def drop_known_spans(text: str | Column, known: str, min_words: int = MIN_WORDS)
     """The text without sentences in spans of the array ``known`` or repeated within the text."""
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, lists: pd.Series) -> pd.Series:
+        return_memory()
         return pd.Series([without_repeats(t, k, min_words) for t, k in zip(texts, lists)], dtype=object)
 
     return cleaned(text_or_empty(text), F.col(known))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.components import components
-from aquaqc.llm.corpus import read_table, text_or_empty
+from aquaqc.llm.corpus import read_table, return_memory, text_or_empty
 from aquaqc.session import materialize
 
 SHINGLE = 4
@@ -53,6 +53,7 @@ def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a text as a long with the same 64 bits; a null text counts as empty."""
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
+        return_memory()
         return pd.Series(np.array([simhash(t) for t in texts], np.uint64).view(np.int64))
 
     return prints(text_or_empty(text))
