@@ -13,7 +13,7 @@ from aquaqc.functions.rules import ratio
 from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.operators.joins import null_safe_join
-from aquaqc.sources.calibration_logs import calibration_events, parse_sensor_logs, parse_standards
+from aquaqc.sources.calibration_logs import calibration_checks, calibration_events, parse_sensor_logs, parse_standards
 from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
 
@@ -53,6 +53,22 @@ def scan_calibration_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_sensor_logs(LabTables(spark, tables_dir).calibration_log_lines)
 
 
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sensor was from its standard when it was next calibrated.
+
+    ``days_since_previous`` counts from the sensor's calibration day before.
+    """
+    lines = LabTables(spark, tables_dir).calibration_log_lines
+    # At most one row for each sensor and calendar day.
+    earlier = F.lag("cal_date").over(Window.partitionBy("sensor").orderBy("cal_date"))
+    events = calibration_events(parse_sensor_logs(lines)).withColumn("previous", earlier)
+    drift = F.col("initial") - F.col("standard")
+    return calibration_checks(lines).join(events, ["sensor", "cal_date"]).select(
+        "sensor", "line_no", "check", "cal_date", "initial", "standard", drift.alias("drift"),
+        F.when(F.col("standard") != 0, 100 * drift / F.col("standard")).alias("drift_pct"),
+        F.date_diff("cal_date", "previous").cast("bigint").alias("days_since_previous"))
+
+
 def scan_standards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two standards sheets in long form, cells passed through unchanged."""
     return parse_standards(LabTables(spark, tables_dir).calibration_log_lines)

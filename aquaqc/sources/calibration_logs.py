@@ -61,6 +61,41 @@ def calibration_events(parsed_logs: DataFrame) -> DataFrame:
         mapping[F.col("sheet")].alias("sensor"), "cal_date").distinct()
 
 
+def _number(cell: Column) -> Column:
+    """A cell's number, NULL when it holds anything else."""
+    digits = F.regexp_extract(cell, r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$", 1)
+    return F.when(digits != "", digits.try_cast("double"))
+
+
+def calibration_checks(lines: DataFrame) -> DataFrame:
+    """What each sensor showed in its standards before it was adjusted.
+
+    One row per data line and initial reading, as (sensor, line_no, check,
+    cal_date, initial, standard); ``check`` is the reading's column name in the
+    last heading line of its sheet.  Repeated lines count once, undated lines
+    and readings without a number or standard not at all.  Zero checks and the
+    124 NTU check have no standard column.  Dissolved oxygen has none either,
+    so the value that it was adjusted to serves.
+    """
+    sensors = F.create_map(*[F.lit(x) for r in SENSOR_RULES for x in (r.sheet, r.sensor)])
+    logs = lines.where(F.col("sheet").isin([r.sheet for r in SENSOR_RULES]))
+    headings = logs.where(F.col("line_no") == LOG_HEADING_LINES).groupBy("sheet").agg(
+        F.split(F.min("line"), ",").alias("names"))
+    data = logs.where(F.col("line_no") > LOG_HEADING_LINES).groupBy("sheet", "line").agg(
+        F.min("line_no").alias("line_no"))
+    cells = F.split("line", ",", -1)
+    read = data.join(headings, "sheet").select(
+        "sheet", "line_no", "names", cells.alias("cells"), _log_date(_cell(cells, 2)).alias("cal_date"),
+        F.posexplode("names").alias("pos", "check"))
+    partner = F.when(F.col("sheet") == "DO", "Calibrated").otherwise("Standard")
+    place = F.array_position("names", F.replace("check", F.lit("Initial"), partner)).cast("int") - 1
+    standard = (F.when(F.col("check").contains("_0_"), 0.0).when(F.col("check") == "Turb_124_Initial", 124.0)
+                .otherwise(_number(F.get("cells", place))))
+    return read.where(F.col("check").contains("Init")).select(
+        sensors[F.col("sheet")].alias("sensor"), "line_no", "check", "cal_date",
+        _number(F.get("cells", F.col("pos"))).alias("initial"), standard.alias("standard")).dropna()
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.regexp_extract(cell, r'^"(.*)"$', 1)
     quoted = cell.rlike(r'^".*"$')
