@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquaqc.config import (
-    DEFAULT_RULES, FAIL, FULL_HISTORY, PASS, RPD_STAT_GROUPS, DateWindow, QCRules,
+    DEFAULT_RULES, FAIL, FULL_HISTORY, PASS, REPORT_GROUPS, RPD_STAT_GROUPS, DateWindow, QCRules,
 )
 from aquaqc.functions.dates import filter_window, sample_date
 from aquaqc.functions.nulls import in_set, nulls_last_key, value_identity
@@ -243,6 +243,32 @@ def symmetric_low_band_changes(spark: SparkSession, tables_dir: str,
     )
 
 
+def late_entry_impact(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                      rules: QCRules = DEFAULT_RULES, days: int = 90) -> DataFrame:
+    """Share of each report group's verdicts that late field results changed.
+
+    A field result is late if it was entered more than ``days`` days after
+    sampling.  A verdict (location, QC sample, analyte, type) has changed if
+    screening without late results gives it another set of overall verdicts.
+    """
+    keys = ["loc_id", "qc_sample", "storet_num", "qc_type"]
+    t = LabTables(spark, tables_dir)
+    late = F.date_diff(F.to_date("entered_at"), sample_date(F.col("sample_num"))) > days
+
+    def verdicts(results: DataFrame, name: str, *more: Column) -> DataFrame:
+        screened = build_chemistry(t.qc_results, t.qc_samples, results, t.analytes, window, rules).screened
+        found = F.collect_set(F.coalesce("qc_failed_overall", F.lit("NULL")))
+        return screened.groupBy(*keys).agg(F.array_sort(found).alias(name), *more)
+
+    whole = verdicts(t.results, "found", F.collect_set("qc_group").alias("groups"))
+    timely = verdicts(t.results.where(~F.coalesce(late, F.lit(False))), "found_in_time")
+    changed = F.count_if(F.col("found") != F.col("found_in_time"))
+    counts = (null_safe_join(whole, timely, keys, "left").withColumn("qc_group", F.explode("groups"))
+              .where(F.col("qc_group").isin(*REPORT_GROUPS))
+              .groupBy("qc_group").agg(F.count("*").alias("verdicts"), changed.alias("changed")))
+    return counts.withColumn("changed_share", F.col("changed") / F.col("verdicts"))
+
+
 def verdict_changes_between_cutoffs(
         spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
         t1: dt.datetime = dt.datetime(2023, 12, 31, 23, 59, 59),
