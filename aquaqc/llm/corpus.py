@@ -6,6 +6,9 @@ the operators treat the rows that share an id as one document, and say so.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 # ASCII white space separates words; any other character belongs to a word.
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
+PART = 256  # rows that a Python worker works on at once
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,10 +32,15 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def return_memory() -> None:
-    """Give the system back what Arrow kept of a Python worker's earlier batches.
+def in_parts(batches: Iterator[pd.Series | tuple[pd.Series, ...]]) -> Iterator[tuple[pd.Series, ...]]:
+    """The columns that a Python worker receives, a few rows at a time.
 
-    A worker serves many tasks, and would hold the memory of its largest batch
-    while other stages need it.
+    Spark sends thousands of whole texts at once.  With results given back in
+    small parts, a worker holds that input once and little more.  Arrow would
+    also keep the memory of earlier batches, which other stages need.
     """
-    pa.default_memory_pool().release_unused()
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for at in range(0, len(columns[0]), PART):
+            yield tuple(c.iloc[at:at + PART] for c in columns)

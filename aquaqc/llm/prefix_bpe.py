@@ -13,6 +13,7 @@ import base64
 import math
 import os
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaqc.llm.corpus import read_table, return_memory, text_or_empty
+from aquaqc.llm.corpus import in_parts, read_table, text_or_empty
 from aquaqc.llm.pieces import Memory, split_pieces
 
 KEPT = 1 << 19  # pairs of tokens that a worker remembers
@@ -161,9 +162,9 @@ def worker_codec(path: str) -> TextCodec:
 def encode_text(text: str | Column, path: str) -> Column:
     """Ids of a text by the rank file at ``path``, as a binary; a null text has none."""
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return_memory()
-        return texts.map(worker_codec(path).encode)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts, in in_parts(batches):
+            yield texts.map(worker_codec(path).encode)
 
     return encode(text_or_empty(text))
 
@@ -171,9 +172,9 @@ def encode_text(text: str | Column, path: str) -> Column:
 def decode_ids(ids: str | Column, path: str) -> Column:
     """The bytes that a binary of ids stands for."""
     @F.pandas_udf("binary")
-    def decode(binaries: pd.Series) -> pd.Series:
-        return_memory()
-        return binaries.map(worker_codec(path).decode)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for binaries, in in_parts(batches):
+            yield binaries.map(worker_codec(path).decode)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 

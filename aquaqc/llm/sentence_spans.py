@@ -11,6 +11,7 @@ while short sentences that recur by chance stay.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaqc.llm.corpus import read_table, return_memory, text_or_empty
+from aquaqc.llm.corpus import in_parts, read_table, text_or_empty
 from aquaqc.session import materialize
 
 MIN_WORDS = 25
@@ -34,8 +35,8 @@ def spans(text: str, min_words: int = MIN_WORDS) -> tuple[list[str], list[tuple[
     The sentences joined are the text.  White space does not count in a hash.
     """
     sentences = _sentences(text)
-    words = [s.split() for s in sentences]
-    before = [0, *accumulate(map(len, words))]
+    joined = [" ".join(s.split()) for s in sentences]
+    before = [0, *accumulate(j.count(" ") + 1 if j else 0 for j in joined)]
     found, end, n = {}, 0, len(sentences)
     for first in range(n):  # shortest from each first sentence on
         while end < n and before[end] - before[first] < min_words:
@@ -49,7 +50,6 @@ def spans(text: str, min_words: int = MIN_WORDS) -> tuple[list[str], list[tuple[
             first += 1
         if before[end] - before[first] >= min_words:
             found[first, end] = None
-    joined = [" ".join(w) for w in words]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(filter(None, joined[a:b]))) for a, b in found),
                          np.uint64, len(found))
     return sentences, list(found), hashes.view(np.int64)
@@ -73,9 +73,9 @@ def without_repeats(text: str, known: np.ndarray | None, min_words: int = MIN_WO
 def span_hashes(text: str | Column, min_words: int = MIN_WORDS) -> Column:
     """The different span hashes of a text."""
     @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return_memory()
-        return texts.map(lambda t: np.unique(spans(t, min_words)[2]))
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts, in in_parts(batches):
+            yield texts.map(lambda t: np.unique(spans(t, min_words)[2]))
 
     return hashes(text_or_empty(text))
 
@@ -83,9 +83,9 @@ def span_hashes(text: str | Column, min_words: int = MIN_WORDS) -> Column:
 def drop_known_spans(text: str | Column, known: str, min_words: int = MIN_WORDS) -> Column:
     """The text without sentences in spans of the array ``known`` or repeated within the text."""
     @F.pandas_udf("string")
-    def cleaned(texts: pd.Series, lists: pd.Series) -> pd.Series:
-        return_memory()
-        return pd.Series([without_repeats(t, k, min_words) for t, k in zip(texts, lists)], dtype=object)
+    def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, lists in in_parts(batches):
+            yield pd.Series([without_repeats(t, k, min_words) for t, k in zip(texts, lists)], dtype=object)
 
     return cleaned(text_or_empty(text), F.col(known))
 

@@ -10,6 +10,8 @@ one-bit neighbours.  The longer chains are checked next, then all 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.components import components
-from aquaqc.llm.corpus import read_table, return_memory, text_or_empty
+from aquaqc.llm.corpus import in_parts, read_table, text_or_empty
 from aquaqc.session import materialize
 
 SHINGLE = 4
@@ -52,9 +54,9 @@ def simhash(text: str, shingle: int = SHINGLE) -> int:
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a text as a long with the same 64 bits; a null text counts as empty."""
     @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return_memory()
-        return pd.Series(np.array([simhash(t) for t in texts], np.uint64).view(np.int64))
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts, in in_parts(batches):
+            yield pd.Series(np.array([simhash(t) for t in texts], np.uint64).view(np.int64))
 
     return prints(text_or_empty(text))
 
