@@ -32,6 +32,15 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
+def send_few_texts(spark: SparkSession, most: int = 1000) -> None:
+    """Let this session send Python workers at most so many rows at once.
+
+    Spark's default of 10,000 suits short rows; as many whole texts would fill
+    the memory of the worker and of the executor that sends them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+
+
 def in_parts(batches: Iterator[pd.Series | tuple[pd.Series, ...]]) -> Iterator[tuple[pd.Series, ...]]:
     """The columns that a Python worker receives, a few rows at a time.
 

@@ -179,17 +179,30 @@ def decode_ids(ids: str | Column, path: str) -> Column:
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def encode_and_decode(text: str | Column, path: str) -> Column:
+    """A struct of the text's ``ids`` and the bytes ``decoded`` from them.
+
+    One Python worker does both, so a task needs the vocabulary in memory once.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts, in in_parts(batches):
+            ids = texts.map(worker_codec(path).encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(worker_codec(path).decode)})
+
+    return both(text_or_empty(text))
+
+
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document, each text encoded and decoded.
 
     With ``keep_ids`` the ids themselves follow as ``ids``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", encode_text("text", path).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
-                          *(["ids"] if keep_ids else []))
+    coded = docs.select("doc_id", encode_and_decode("text", path).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+                        *(["ids"] if keep_ids else []))
 
 
 def document_encodings(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

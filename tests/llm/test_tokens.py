@@ -97,3 +97,10 @@ def test_columns_of_nulls(spark):
     docs = spark.createDataFrame([(1, None), (None, "text")], "doc_id long, text string")
     assert {r[0] for r in docs.select(token_counts.token_count("text", LIBRARY_FILE)).collect()} == {0, 1}
     assert {r["n_tokens"] for r in prefix_bpe.encoded_documents(docs, FOLDER).collect()} == {0, 1}
+
+
+def test_stored_ids_decode_to_the_text(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts() + [None])], "doc_id long, text string")
+    stored = docs.select("text", prefix_bpe.encode_text("text", RANK_FILE).alias("ids"))
+    rows = stored.select("text", prefix_bpe.decode_ids("ids", RANK_FILE).alias("decoded")).collect()
+    assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows)
