@@ -2,19 +2,19 @@
 
 The pages of a host share their frame: menus, notices and footers stand in the
 same branch of every page and say much the same, while articles differ.  All
-pages of a host are merged into one tree.  A content node's importance is the
-entropy of its texts over the pages, a presentation node's that of the elements
-in it; a branch has mostly the importance of the content below.  Branches of low
-importance are cut from each page, and the blocks of text that are left are the
-page's article.  Element names and classes that tell a role, such as ``nav`` or
-``article``, move the importance down or up by half, which decides for hosts
-with few pages and for readers' comments, which differ as articles do.
+pages of a host are merged into one tree.  A text's importance is how little it
+is spread over the pages that have its branch: 1 on one page, 0 on all of them.
+A branch's importance is the mean of its texts'.  A text goes if both together
+are low, so one of a single page always stays and one of every page always
+goes, whatever else the page has.  Branches named as a frame, such as ``nav``
+or ``comments``, go whole, as comments differ like articles do.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from aquaqc.llm.corpus import read_table, text_or_empty
 from aquaqc.session import materialize
 
-LEAST_IMPORTANCE = 0.5
-PRESENTATION_SHARE = 0.1  # of a branch's importance
-FEW = 8  # a node seen so often has half of its importance from its own entropy
+FEW = 8  # pages below which a branch's repeats tell nothing
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
@@ -55,11 +53,9 @@ class PageParser(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, str]] = []  # element and its label
-        self.inside: list[list[str]] = [[]]  # labels of the elements in each open one
         self.unseen: list[str] = []
         self.parts: list[str] = []
         self.blocks: list[tuple[str, str]] = []
-        self.nodes: list[tuple[str, str]] = []
         self.feed(html)
         self.close()
         while self.stack:
@@ -77,7 +73,6 @@ class PageParser(HTMLParser):
 
     def _pop(self) -> None:
         self._end_block()
-        self.nodes.append((self.branch(), " ".join(dict.fromkeys(self.inside.pop()))))
         self.stack.pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -97,8 +92,6 @@ class PageParser(HTMLParser):
         given = dict(attrs)
         names = _words(f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
         label = ".".join([tag, *dict.fromkeys(names)])
-        self.inside[-1].append(label)
-        self.inside.append([])
         self.stack.append((tag, label))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -121,96 +114,91 @@ class PageParser(HTMLParser):
             self.parts.append(data)
 
 
-def branches(path: str) -> list[str]:
-    """The branch itself and all that it is part of, from the root on."""
-    labels = path.split("/")
-    return ["/".join(labels[:n]) for n in range(1, len(labels) + 1)]
+@lru_cache(10_000)
+def roles(path: str) -> tuple[tuple[str, ...], bool]:
+    """The branches on the path that are named as a frame, and whether it is in an article outside them."""
+    frames, article, labels = [], False, path.split("/")
+    for n, label in enumerate(labels, 1):
+        names = set(label.split("."))
+        if names & FRAME and not (article and names & FRAME == {"header"}):
+            frames.append("/".join(labels[:n]))
+        article = article or bool(names & ARTICLE)
+    return tuple(frames), article and not frames
 
 
-def role(path: str) -> float:
-    """-1 in the frame of a page, 1 in its article, 0 where no name tells."""
-    told = 0.0
-    for label in path.split("/"):
-        names = set(label.split("."))
-        if names & FRAME and not (told > 0 and "header" in names and not names & (FRAME - {"header"})):
-            return -1.0
-        if names & ARTICLE:
-            told = 1.0
-    return told
+def _key(branch: str, text: str = "") -> int:
+    """What a branch, or a text in it, is known by."""
+    return xxhash.xxh3_64_intdigest(f"{branch}\n{text}") >> 1
 
 
 def _site(url: str) -> Column:
     return F.coalesce(F.lower(F.try_parse_url(F.col(url), F.lit("HOST"))), F.lit(""))
 
 
-def tree_nodes(pages: DataFrame) -> DataFrame:
-    """(site, branch, content, seen, entropy) of each node of every site's tree.
+def tree_texts(pages: DataFrame) -> DataFrame:
+    """(site, branch, key, chars, pages): on how many different pages of its site each text is.
 
-    ``entropy`` is that of the node's texts, or of the elements in it, as a share
-    of the largest that so many could have.  Equal features are counted before
-    they are shuffled, so a host may have any share of the pages.
+    A row with no ``chars`` counts the pages that have the branch.  Pages with
+    the same article, or without one with the same text, count as one page.
     """
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for site, html in zip(batch["site"], batch["html"]):
-                page = PageParser(html)
-                for content, found in ((True, page.blocks), (False, page.nodes)):
-                    rows += [(site, branch, content, xxhash.xxh3_64_intdigest(what) >> 1) for branch, what in found]
-            yield pd.DataFrame(rows, columns=["site", "branch", "content", "feature"])
-
-    found = pages.mapInPandas(features, "site string, branch string, content boolean, feature long")
-    counts = found.groupBy("site", "branch", "content", "feature").count()
-    n = F.sum("count")
-    spread = F.log(n) - F.sum(F.col("count") * F.log("count")) / n
-    return counts.groupBy("site", "branch", "content").agg(
-        n.alias("seen"), F.when(n > 1, spread / F.log(n)).otherwise(1.0).alias("entropy"))
-
-
-def low_branches(pages: DataFrame) -> DataFrame:
-    """(site, low): the branches of low importance of each site that has any."""
-    seen = F.col("seen")
-    known = tree_nodes(pages).withColumn("importance", (seen * F.col("entropy") + FEW) / (seen + FEW))
-
-    @F.pandas_udf("array<string>")
-    def parts(paths: pd.Series) -> pd.Series:
-        return paths.map(branches)
-
-    @F.pandas_udf("double")
-    def roles(paths: pd.Series) -> pd.Series:
-        return paths.map(role)
-
-    content = (known.where("content").withColumn("branch", F.explode(parts("branch")))
-               .groupBy("site", "branch").agg((F.sum(seen * F.col("importance")) / F.sum(seen)).alias("below")))
-    shown = known.where("not content").select("site", "branch", F.col("importance").alias("shown"))
-    both = content.join(shown, ["site", "branch"], "left").withColumn(
-        "own", (1 - PRESENTATION_SHARE) * F.col("below") + PRESENTATION_SHARE * F.coalesce("shown", "below"))
-    told = roles("branch")
-    importance = F.when(told < 0, F.col("own") / 2).when(told > 0, (1 + F.col("own")) / 2).otherwise(F.col("own"))
-    return (both.where(importance <= LEAST_IMPORTANCE)
-            .groupBy("site").agg(F.collect_set("branch").alias("low")))
+                blocks = PageParser(html).blocks
+                said = [text for branch, text in blocks if roles(branch)[1]] or [text for _, text in blocks]
+                page = _key("\n".join(said))
+                rows += [(site, page, branch, _key(branch, text), len(text)) for branch, text in set(blocks)]
+                rows += [(site, page, branch, _key(branch), 0) for branch in {branch for branch, _ in blocks}]
+            yield pd.DataFrame(rows, columns=["site", "page", "branch", "key", "chars"])
+
+    found = pages.mapInPandas(features, "site string, page long, branch string, key long, chars long")
+    return found.distinct().groupBy("site", "branch", "key", "chars").agg(F.count("*").alias("pages"))
+
+
+def site_marks(pages: DataFrame) -> DataFrame:
+    """(site, marks): keys of the texts of low importance."""
+    texts = materialize(tree_texts(pages), "tree_texts")
+    is_text, n = F.col("chars") > 0, F.col("pages")
+    # A text on n of a branch's m pages has the importance 1 - log n / log m.
+    nodes = texts.groupBy("site", "branch").agg(
+        F.max(F.when(~is_text, n)).alias("of"),
+        F.sum(F.when(is_text, n)).alias("seen"), F.sum(F.when(is_text, n * F.log(n))).alias("spread"))
+    many = F.greatest(F.log("of"), F.log(F.lit(2.0)))
+
+    @F.pandas_udf("boolean")
+    def article(paths: pd.Series) -> pd.Series:
+        return paths.map(lambda path: roles(path)[1])
+
+    nodes = nodes.where(F.col("of") >= FEW).select(
+        "site", "branch", "of", (1 - F.col("spread") / F.col("seen") / many).alias("importance"),
+        article("branch").alias("article"))
+    low = (1 - F.log(n) / many + F.col("importance") <= 1) & ~F.col("article")
+    return (texts.where(is_text & (n > 1)).join(nodes, ["site", "branch"]).where(low)
+            .groupBy("site").agg(F.collect_set("key").alias("marks")))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text): the blocks of each page outside its site's low branches, two newlines apart.
+    """(page_id, url, text): the blocks of each page that are not of its site's frame, two newlines apart.
 
     White space in a block becomes one space.  Null or empty pages, and pages
     without an article, have an empty text.  Pages whose URL has no host form one
     site together.
     """
     pages = pages.select("page_id", "url", text_or_empty("html").alias("html"), _site("url").alias("site"))
-    low = materialize(low_branches(pages.select("site", "html")), "low_branches")
+    marks = materialize(site_marks(pages.select("site", "html")), "site_marks")
 
     @F.pandas_udf("string")
     def article(htmls: pd.Series, lists: pd.Series) -> pd.Series:
         texts = []
-        for html, cut in zip(htmls, lists):
-            cut = set() if cut is None else set(cut)
-            texts.append("\n\n".join(text for branch, text in PageParser(html).blocks
-                                     if cut.isdisjoint(branches(branch))))
+        for html, marked in zip(htmls, lists):
+            marked = set() if marked is None else set(marked.tolist())
+            texts.append("\n\n".join(
+                text for branch, text in PageParser(html).blocks
+                if not roles(branch)[0] and _key(branch, text) not in marked))
         return pd.Series(texts, dtype=object)
 
-    return pages.join(low, "site", "left").select("page_id", "url", article("html", "low").alias("text"))
+    return pages.join(marks, "site", "left").select("page_id", "url", article("html", "marks").alias("text"))
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

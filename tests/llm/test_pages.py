@@ -26,6 +26,14 @@ def test_sites_without_telling_names_are_judged_by_their_repeats(spark):
     assert extract(spark, rows) == {i: f"Own {i}" for i in range(60)}
 
 
+def test_articles_stay_however_much_of_the_site_repeats(spark):
+    # Invented pages: links without telling names, one article in 400 copies and 1,000 others.
+    links = "".join(f"<li>Link {n}</li>" for n in range(12)) + "<li>More</li>" * 8
+    page = f"<body><ul>{links}</ul><div class=x><p>Same on all</p></div><div class=y><p>Same, too<p>{{0}}</div></body>"
+    said = {i: f"Own {max(i, 400)}" for i in range(1400)}
+    assert extract(spark, [(i, "http://large.example/", page.format(t)) for i, t in said.items()]) == said
+
+
 def test_odd_pages(spark):
     found = extract(spark, [(1, None, None), (2, "::not a url", ""), (3, "x", "plain text"), (4, None, "<p>a<p>b</div>"),
                             (5, "http://h/", "<script>never closed"), (5, "http://h/", "<!-- <p>x</p> --><li>y")])
