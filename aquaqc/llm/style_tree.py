@@ -7,7 +7,8 @@ is spread over the pages that have its branch: 1 on one page, 0 on all of them.
 A branch's importance is the mean of its texts'.  A text goes if both together
 are low, so one of a single page always stays and one of every page always
 goes, whatever else the page has.  Branches named as a frame, such as ``nav``
-or ``comments``, go whole, as comments differ like articles do.
+or ``comments``, go whole, as comments differ like articles do, unless nearly
+all that differs on the site stands in them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from aquaqc.llm.corpus import read_table, text_or_empty
 from aquaqc.session import materialize
 
 FEW = 8  # pages below which a branch's repeats tell nothing
+MOST = 0.5  # share of a site's differing text that no frame has, unless
+LITTLE = 0.1  # more than this part of it stands outside all frames
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
@@ -119,8 +122,9 @@ def roles(path: str) -> tuple[tuple[str, ...], bool]:
     """The branches on the path that are named as a frame, and whether it is in an article outside them."""
     frames, article, labels = [], False, path.split("/")
     for n, label in enumerate(labels, 1):
-        names = set(label.split("."))
-        if names & FRAME and not (article and names & FRAME == {"header"}):
+        element, *_ = names = label.split(".")
+        names = set(names)
+        if element != "body" and names & FRAME and not (article and names & FRAME == {"header"}):
             frames.append("/".join(labels[:n]))
         article = article or bool(names & ARTICLE)
     return tuple(frames), article and not frames
@@ -157,25 +161,41 @@ def tree_texts(pages: DataFrame) -> DataFrame:
 
 
 def site_marks(pages: DataFrame) -> DataFrame:
-    """(site, marks): keys of the texts of low importance."""
+    """(site, marks): keys of the texts of low importance, and of branches wrongly named as a frame."""
     texts = materialize(tree_texts(pages), "tree_texts")
     is_text, n = F.col("chars") > 0, F.col("pages")
     # A text on n of a branch's m pages has the importance 1 - log n / log m.
     nodes = texts.groupBy("site", "branch").agg(
         F.max(F.when(~is_text, n)).alias("of"),
-        F.sum(F.when(is_text, n)).alias("seen"), F.sum(F.when(is_text, n * F.log(n))).alias("spread"))
+        F.sum(F.when(is_text, n)).alias("seen"), F.sum(F.when(is_text, n * F.log(n))).alias("spread"),
+        F.sum(n * F.col("chars")).alias("length"), F.sum(n * F.log(n) * F.col("chars")).alias("spread_length"))
     many = F.greatest(F.log("of"), F.log(F.lit(2.0)))
 
-    @F.pandas_udf("boolean")
-    def article(paths: pd.Series) -> pd.Series:
-        return paths.map(lambda path: roles(path)[1])
+    @F.pandas_udf("struct<frames:array<string>,article:boolean>")
+    def told(paths: pd.Series) -> pd.DataFrame:
+        found = [roles(path) for path in paths]
+        return pd.DataFrame({"frames": [list(f) for f, _ in found], "article": [a for _, a in found]})
 
-    nodes = nodes.where(F.col("of") >= FEW).select(
+    nodes = materialize(nodes.select(
         "site", "branch", "of", (1 - F.col("spread") / F.col("seen") / many).alias("importance"),
-        article("branch").alias("article"))
-    low = (1 - F.log(n) / many + F.col("importance") <= 1) & ~F.col("article")
-    return (texts.where(is_text & (n > 1)).join(nodes, ["site", "branch"]).where(low)
-            .groupBy("site").agg(F.collect_set("key").alias("marks")))
+        (F.col("length") - F.col("spread_length") / many).alias("differing"), told("branch").alias("told"))
+        .select("*", "told.*").drop("told"), "tree_nodes")
+
+    # In an article, only what most pages say can be a notice.
+    low = (1 - F.log(n) / many + F.col("importance") <= 1) & (~F.col("article") | (2 * n > F.col("of")))
+    repeated = (texts.where(is_text & (n > 1)).join(nodes.where(F.col("of") >= FEW), ["site", "branch"])
+                .where(low).select("site", "key"))
+
+    differing = F.sum("differing")
+    sites = nodes.groupBy("site").agg(
+        differing.alias("all"), F.sum(F.when(F.size("frames") == 0, F.col("differing")).otherwise(0)).alias("free"))
+    key = F.udf(lambda frame: _key(frame), "long")
+    wrappers = (nodes.select("site", "of", "differing", F.explode("frames").alias("frame"))
+                .groupBy("site", "frame").agg(differing.alias("inside"), F.max("of").alias("of"))
+                .join(sites, "site").where((F.col("of") >= FEW) & (F.col("inside") > MOST * F.col("all"))
+                                           & (F.col("free") < LITTLE * F.col("all")))
+                .select("site", key("frame").alias("key")))
+    return repeated.unionByName(wrappers).groupBy("site").agg(F.collect_set("key").alias("marks"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -195,7 +215,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             marked = set() if marked is None else set(marked.tolist())
             texts.append("\n\n".join(
                 text for branch, text in PageParser(html).blocks
-                if not roles(branch)[0] and _key(branch, text) not in marked))
+                if all(_key(frame) in marked for frame in roles(branch)[0]) and _key(branch, text) not in marked))
         return pd.Series(texts, dtype=object)
 
     return pages.join(marks, "site", "left").select("page_id", "url", article("html", "marks").alias("text"))

@@ -34,6 +34,14 @@ def test_articles_stay_however_much_of_the_site_repeats(spark):
     assert extract(spark, [(i, "http://large.example/", page.format(t)) for i, t in said.items()]) == said
 
 
+def test_what_a_site_repeats_outweighs_names(spark):
+    # An invented site with its articles in a branch named like a frame, and a notice without a name.
+    page = """<body class="has-sidebar"><h2>Site</h2><div class="share"><article><p>Please give</p><p>First long text {0}
+        </p><p>Second long text {0}</p></article><div class="comments">Yes {0}</div></div></body>"""
+    found = extract(spark, [(i, "http://named.example/", page.format(i)) for i in range(60)])
+    assert found == {i: f"First long text {i}\n\nSecond long text {i}" for i in range(60)}
+
+
 def test_odd_pages(spark):
     found = extract(spark, [(1, None, None), (2, "::not a url", ""), (3, "x", "plain text"), (4, None, "<p>a<p>b</div>"),
                             (5, "http://h/", "<script>never closed"), (5, "http://h/", "<!-- <p>x</p> --><li>y")])
