@@ -130,6 +130,19 @@ def test_repeated_passages_go_from_later_documents_only(spark, docs, none):
     assert sentence_spans.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    # Made-up words; the passage has one short whole sentence, or none.
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    for passage in (words("p", 24) + ". Short one here. " + words("q", 24), words("r", 50)):
+        texts = {i: f"{words(f'a{i}', 30)} {passage} {words(f'b{i}', 9)}. End {i}." for i in (1, 2, 3)}
+        texts[4] = words("c", 9) + " " + " ".join(passage.split()[:49]) + " " + words("d", 9)
+        out = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_passages(
+            spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+        assert out == {i: t.replace(passage + " ", "") if i in (2, 3) else t for i, t in texts.items()}
+
+
 def test_sentences_put_together_are_the_text():
     for text in ("", " ", "a. b!  c?\n\nd", "no end", ".\n. .", "x" * 1000):
         assert "".join(sentence_spans.spans(text)[0]) == text
