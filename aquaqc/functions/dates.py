@@ -44,3 +44,9 @@ def in_window(id_col: Column, window: DateWindow) -> Column:
 
 def filter_window(df, id_name: str, window: DateWindow):
     return df.where(in_window(F.col(id_name), window))
+
+
+def microseconds(moment: Column) -> Column:
+    """A timestamp without time zone as a number, which no session time zone shifts."""
+    seconds = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.date_part(F.lit("SECOND"), moment)
+    return F.unix_date(F.to_date(moment)).cast("long") * 86_400_000_000 + (seconds * 1_000_000).cast("long")

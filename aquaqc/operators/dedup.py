@@ -30,8 +30,12 @@ def keep_conflicts(
     keys: Sequence[str],
     texts: Sequence[str],
     order_cols: Sequence[str] | None = None,
+    flag: str | None = None,
 ) -> DataFrame:
-    """Deduplicate ``df`` by ``keys``, keeping every row of keys whose ``texts`` disagree."""
+    """Deduplicate ``df`` by ``keys``, keeping every row of keys whose ``texts`` disagree.
+
+    ``flag`` names a column to add, which is true for rows of such keys.
+    """
     cols = df.columns
     order_cols = list(order_cols or [c for c in cols if c not in keys])
     if sorted(order_cols) != sorted(c for c in cols if c not in keys):
@@ -47,4 +51,5 @@ def keep_conflicts(
     )
     conflict_keys = materialize(summary.where(F.col("__conflict")).select(*keys), "disputed_keys")
     disputed = null_safe_join(df, conflict_keys, list(keys), "left_semi")
-    return agreed.select(*cols).unionByName(disputed.select(*cols))
+    is_disputed = [[F.lit(value).alias(flag)] if flag else [] for value in (False, True)]
+    return agreed.select(*cols, *is_disputed[0]).unionByName(disputed.select(*cols, *is_disputed[1]))

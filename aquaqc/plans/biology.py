@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.config import DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules
-from aquaqc.functions.dates import id_year
+from aquaqc.functions.dates import id_year, sample_date
+from aquaqc.functions.nulls import in_set
 from aquaqc.operators import biology as bio
+from aquaqc.operators import communities
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.operators.stats import exact_median
 from aquaqc.operators.summaries import share_of_total
+from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
 
 
@@ -158,3 +161,29 @@ def approx_bray_curtis_median(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("bray_curtis_index", 0.5, accuracy).alias("median_index"))
 
+
+def swapped_plankton_samples(spark: SparkSession, tables_dir: str, rules: QCRules = DEFAULT_RULES,
+                             days: int = 7) -> DataFrame:
+    """Plankton QC samples and the field sample of about the same time whose community is nearest.
+
+    ``swapped`` is true where that is nearer than the sample's own field sample, which
+    points to swapped or mislabelled bottles.
+    """
+    t = LabTables(spark, tables_dir)
+    is_plankton = in_set(F.col("sample_type"), rules.plankton_types)
+    keys = list(bio.HEADER_KEYS)
+    # Written, so that a sample keeps its number.
+    samples = materialize(
+        t.qc_biosamples.where(is_plankton & F.col("assoc_samp").isNotNull()).distinct()
+        .withColumn("day", sample_date(F.col("qc_sample"))).where("day is not null")
+        .withColumn("qc", F.monotonically_increasing_id()), "plankton_qc_samples")
+    found = communities.densities(t.qc_bioresults.where(is_plankton), keys)
+    qc_taxa = null_safe_join(samples, found, keys, "inner").select("qc", "day", "loc_id", "assoc_samp", "taxacode", "density")
+    qc_taxa = materialize(communities.with_totals(qc_taxa, ["qc"], "qc_total"), "qc_taxa")
+    field = communities.densities(t.bioresults.where(is_plankton), communities.FIELD_KEYS)
+    field = materialize(communities.with_totals(field, communities.FIELD_KEYS, "field_total").withColumn(
+        "day", sample_date(F.col("sample_num"))), "field_taxa")
+    nearest = communities.nearest_communities(qc_taxa, field, days)
+    return samples.join(nearest, "qc").select(
+        *keys, "assoc_samp", "own_index", "nearest_loc_id", "nearest_sample", "nearest_index",
+        (F.col("nearest_index") < F.col("own_index")).alias("swapped"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquaqc.plans.chemistry_sql import in_history_sql, nse
+from aquaqc.plans.chemistry_sql import id_date_sql, in_history_sql, nse
 
 PLANKTON = "('PQN', 'PQL', 'ZQL', 'ZQN')"
 
@@ -133,3 +133,34 @@ flagged AS (
 SELECT loc_id, qc_sample, qc_type, sample_type,
        CASE min(r) WHEN 0 THEN 'no_qc_taxa' WHEN 1 THEN 'no_assoc_samp' ELSE 'no_field_taxa' END AS reason
 FROM flagged WHERE r IS NOT NULL GROUP BY loc_id, qc_sample, qc_type, sample_type"""
+
+SWAPPED_PLANKTON_SAMPLES_SQL = f"""
+WITH qc AS (
+    SELECT *, row_number() OVER () AS id, {id_date_sql('qc_sample')} AS day FROM (
+        SELECT DISTINCT * FROM qc_biosamples
+        WHERE sample_type IN ('PQN', 'PQL', 'ZQL', 'ZQN') AND assoc_samp IS NOT NULL
+            AND {id_date_sql('qc_sample')} IS NOT NULL)),
+qt AS (
+    SELECT q.id, r.taxacode, sum(coalesce(r.density, 0)) AS density
+    FROM qc q JOIN (SELECT DISTINCT * FROM qc_bioresults) r ON {nse('r', 'q', ['loc_id', 'qc_sample', 'qc_type', 'sample_type'])}
+    GROUP BY ALL),
+qs AS (SELECT id, sum(density) AS b FROM qt GROUP BY id HAVING sum(density) > 0),
+ft AS (
+    SELECT loc_id, sample_num, taxacode, sum(coalesce(density, 0)) AS density
+    FROM (SELECT DISTINCT * FROM bioresults WHERE sample_type IN ('PQN', 'PQL', 'ZQL', 'ZQN')) GROUP BY ALL),
+fs AS (SELECT loc_id, sample_num, sum(density) AS a FROM ft GROUP BY ALL HAVING sum(density) > 0),
+pairs AS (
+    SELECT q.id, f.*, s.b, f.loc_id IS NOT DISTINCT FROM q.loc_id AND f.sample_num = q.assoc_samp AS own,
+        coalesce((SELECT sum(least(x.density, y.density)) FROM qt x JOIN ft y ON x.taxacode = y.taxacode
+                  WHERE x.id = q.id AND y.loc_id IS NOT DISTINCT FROM f.loc_id AND y.sample_num = f.sample_num), 0) AS c
+    FROM qc q JOIN qs s ON s.id = q.id JOIN fs f
+        ON (f.loc_id IS NOT DISTINCT FROM q.loc_id AND f.sample_num = q.assoc_samp)
+        OR {id_date_sql('f.sample_num')} BETWEEN q.day - 7 AND q.day + 7),
+ranked AS (
+    SELECT *, 1 - 2 * c / (a + b) AS index,
+        row_number() OVER (PARTITION BY id ORDER BY 1 - 2 * c / (a + b), loc_id NULLS LAST, sample_num) AS place
+    FROM pairs)
+SELECT q.loc_id, q.qc_sample, q.qc_type, q.sample_type, q.assoc_samp, o.index AS own_index,
+    n.loc_id AS nearest_loc_id, n.sample_num AS nearest_sample, n.index AS nearest_index, n.index < o.index AS swapped
+FROM qc q JOIN qs ON qs.id = q.id
+LEFT JOIN ranked o ON o.id = q.id AND o.own LEFT JOIN ranked n ON n.id = q.id AND n.place = 1"""

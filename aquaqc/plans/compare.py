@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 LAB_TABLE_NAMES = (
     "results", "qc_results", "qc_samples", "analytes", "qc_biosamples", "qc_bioresults",
     "bioresults", "sample_type_codes", "taxa", "locations", "calibration_log_lines",
+    "sonde_visits", "sonde_calibrations",
 )
 
 

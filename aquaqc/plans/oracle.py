@@ -6,6 +6,7 @@ from aquaqc.plans import audits_sql as aud
 from aquaqc.plans import biology_sql as bio
 from aquaqc.plans import calibration_sql as cal
 from aquaqc.plans import chemistry_sql as chem
+from aquaqc.plans import evidence_sql as evi
 
 
 def reference_sql() -> dict[str, str]:
@@ -46,6 +47,7 @@ def reference_sql() -> dict[str, str]:
         "pooled_bio_replicates": bio.POOLED_BIO_REPLICATES_SQL,
         "failed_bio_pairs_for_review": bio.FAILED_BIO_PAIRS_FOR_REVIEW_SQL,
         "unmatched_bio_qc_samples": bio.UNMATCHED_BIO_QC_SAMPLES_SQL,
+        "swapped_plankton_samples": bio.SWAPPED_PLANKTON_SAMPLES_SQL,
         "scan_calibration_logs": cal.SCAN_CALIBRATION_LOGS_SQL,
         "calibration_dates": cal.CALIBRATION_DATES_SQL,
         "filter_sensor_readings": cal.FILTER_SENSOR_READINGS_SQL,
@@ -56,6 +58,9 @@ def reference_sql() -> dict[str, str]:
         "lake_profile_days": cal.LAKE_PROFILE_DAYS_SQL,
         "calibration_compliance_by_sensor": cal.CALIBRATION_COMPLIANCE_BY_SENSOR_SQL,
         "sensor_days_missing_calibration": cal.SENSOR_DAYS_MISSING_CALIBRATION_SQL,
+        "sonde_reading_calibration": evi.SONDE_READING_CALIBRATION_SQL,
+        "qualified_field_results": evi.QUALIFIED_FIELD_RESULTS_SQL,
+        "blank_carryover": evi.BLANK_CARRYOVER_SQL,
         "location_coordinates": aud.LOCATION_COORDINATES_SQL,
         "sampled_locations": aud.SAMPLED_LOCATIONS_SQL,
         "analyte_name_conflicts": aud.ANALYTE_NAME_CONFLICTS_SQL,

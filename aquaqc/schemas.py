@@ -53,6 +53,15 @@ LAB_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Which sonde took which field sample's readings, and when each sonde's sensors were calibrated.
+SONDE_TABLES: dict[str, T.StructType] = {
+    "sonde_visits": _schema(("visit_id", LONG), ("sonde_id", LONG), ("loc_id", S), ("sample_num", S)),
+    "sonde_calibrations": _schema(
+        ("cal_id", LONG), ("sonde_id", LONG), ("sensor", S), ("calibrated_at", TS),
+        ("initial_reading", D), ("standard_value", D),
+    ),
+}
+
 CALIBRATION_LOG_LINES = _schema(("sheet", S), ("line_no", LONG), ("line", S))
 
 # Lookup tables of fixed size: small enough to broadcast once their row count is checked.

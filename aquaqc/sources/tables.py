@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aquaqc.schemas import CALIBRATION_LOG_LINES, LAB_TABLES
+from aquaqc.schemas import CALIBRATION_LOG_LINES, LAB_TABLES, SONDE_TABLES
+
+TABLES = {**LAB_TABLES, **SONDE_TABLES, "calibration_log_lines": CALIBRATION_LOG_LINES}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,10 +28,7 @@ def _nan_to_null(name: str) -> Column:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one lab table with its declared schema; NaN doubles become NULL."""
-    if name == "calibration_log_lines":
-        schema = CALIBRATION_LOG_LINES
-    else:
-        schema = LAB_TABLES[name]
+    schema = TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     cols = [
         _nan_to_null(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
@@ -44,7 +43,7 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
     Columns are found by name without regard to case and cast to the declared
     type; codes read as text keep their leading zeros.  NaN doubles become NULL.
     """
-    schema = CALIBRATION_LOG_LINES if name == "calibration_log_lines" else LAB_TABLES[name]
+    schema = TABLES[name]
     by_lower = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
@@ -71,6 +70,6 @@ class LabTables:
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in LAB_TABLES or name == "calibration_log_lines":
+        if name in TABLES:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)

@@ -39,10 +39,10 @@ def tables(name):
 
 
 def jobs():
-    from aquaqc.plans import audits, biology, calibration
+    from aquaqc.plans import audits, biology, calibration, evidence, sondes
 
     named = {}
-    for module in (chemistry, biology, calibration, audits):
+    for module in (chemistry, biology, calibration, audits, evidence, sondes):
         for name in dir(module):
             named.setdefault(name, getattr(module, name))
     named["sample_date"] = chemistry.sample_dates
@@ -50,7 +50,9 @@ def jobs():
 
 
 CORE = ["dedup_results", "prepare_chemistry", "screen_chemistry", "total_nitrogen_status",
-        "fail_rate_by_parameter", "rpd_statistics", "bray_curtis", "calibration_tracking"]
+        "fail_rate_by_parameter", "rpd_statistics", "bray_curtis", "calibration_tracking",
+        "sonde_reading_calibration", "qualified_field_results", "blank_carryover",
+        "swapped_plankton_samples"]
 
 
 def test_every_reference_query_has_a_job():
