@@ -28,6 +28,12 @@ class DateWindow:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"window start {self.start} is after its end {self.end}")
 
+    @classmethod
+    def last_days(cls, days: int = 365, end: dt.date | None = None) -> "DateWindow":
+        """The window that begins so many days before ``end``, which is today unless given."""
+        end = end or dt.date.today()
+        return cls(end - dt.timedelta(days=days), end)
+
     @property
     def label(self) -> str:
         return f"QC_Report_{self.start or 'first'}_to_{self.end or 'last'}"

@@ -11,7 +11,7 @@ from aquaqc.functions.nulls import in_set
 from aquaqc.functions.rules import dms_to_decimal, ratio, trim_whitespace
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.operators.summaries import fail_rates, with_fail_ratio
-from aquaqc.plans.chemistry import screen_chemistry
+from aquaqc.plans.chemistry import screened_pairs
 from aquaqc.sources.tables import LabTables
 
 
@@ -42,7 +42,7 @@ def sampled_locations(spark: SparkSession, tables_dir: str,
 def location_fail_map(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Sampled stations with their fail counts summed over the report groups."""
-    rates = fail_rates(screen_chemistry(spark, tables_dir, window, rules), ["loc_id"])
+    rates = fail_rates(screened_pairs(spark, tables_dir, window, rules), ["loc_id"])
     per_loc = with_fail_ratio(rates.groupBy("loc_id").agg(
         F.sum("pass").alias("pass"), F.sum("fail").alias("fail"),
         F.sum("unscored").alias("unscored")))

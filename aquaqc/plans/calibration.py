@@ -14,8 +14,9 @@ from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.sources.calibration_logs import calibration_checks, calibration_events, parse_sensor_logs, parse_standards
-from aquaqc.session import materialize
+from aquaqc.session import fresh_folder, materialize
 from aquaqc.sources.tables import LabTables
+from aquaqc.sources.writers import read_written, write_table
 
 
 @dataclass
@@ -101,15 +102,34 @@ def latest_calibration(spark: SparkSession, tables_dir: str, window: DateWindow
 
 
 def calibration_tracking(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
-                         rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    """The calibration sheet: one row per sampling day with each sensor's date and status."""
-    return calibration_run(spark, tables_dir, window, rules).sheet
+                         rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
+    """The calibration sheet: one row per sampling day with each sensor's date and status.
+
+    Writes it to ``out_dir`` together with its parts: the main sheet, the lake profile days and
+    the standards as they are in the logs.
+    """
+    run = calibration_run(spark, tables_dir, window, rules)
+    root = (out_dir or fresh_folder(spark, "calibration_tracking")).rstrip("/")
+    write_table(run.sheet, f"{root}/calibration_tracking")
+    sheet = read_written(spark, f"{root}/calibration_tracking", run.sheet)
+    for name, part in calibration_parts(sheet, run.standards).items():
+        write_table(part, f"{root}/{name}")
+    return sheet
+
+
+def calibration_parts(sheet: DataFrame, standards: DataFrame) -> dict[str, DataFrame]:
+    """The tables that go with the calibration sheet, by name."""
+    return {
+        "main_calibration_sheet": sheet.where("not is_profile"),
+        "lake_profile_days": sheet.where("is_profile"),
+        "scan_standards": standards,
+    }
 
 
 def lake_profile_days(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Sheet rows of days on which only dissolved oxygen was read."""
-    return calibration_tracking(spark, tables_dir, window, rules).where("is_profile")
+    return calibration_run(spark, tables_dir, window, rules).sheet.where("is_profile")
 
 
 def calibration_compliance_by_sensor(spark: SparkSession, tables_dir: str,

@@ -29,6 +29,7 @@ from aquaqc.operators.summaries import (
 )
 from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
+from aquaqc.stage_counts import count_screened, count_stages, record_counts
 
 
 @dataclass
@@ -115,8 +116,19 @@ def conflicting_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_chemistry(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    """QC results paired with field results, imputed, unit-reconciled and deduplicated."""
-    return chemistry_run(spark, tables_dir, window, rules).pairs
+    """QC results paired with field results, imputed, unit-reconciled and deduplicated.
+
+    Records how many rows each stage has; see ``aquaqc.stage_counts``.
+    """
+    run = chemistry_run(spark, tables_dir, window, rules)
+    record_counts("prepare_chemistry", pairing_counts(run))
+    return run.pairs
+
+
+def pairing_counts(run: ChemistryRun) -> DataFrame:
+    return count_stages({
+        "qc_results_in_window": run.qc_results, "qc_samples": run.qc_samples, "results_in_window": run.results,
+        "analytes": run.analytes, "pairs_before_deduplication": run.raw_pairs, "chemistry_pairs": run.pairs})
 
 
 def pair_conflicts(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
@@ -174,12 +186,24 @@ def unit_mismatch_pairs(spark: SparkSession, tables_dir: str, window: DateWindow
 
 # -- screening -------------------------------------------------------------------------------
 
-def screen_chemistry(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
-                     rules: QCRules = DEFAULT_RULES) -> DataFrame:
+def screened_pairs(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                   rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Screened pairs: RPD, the two-tier verdicts, the nitrogen override and the report group."""
     return chemistry_run(spark, tables_dir, window, rules).screened
 
 
+def screen_chemistry(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                     rules: QCRules = DEFAULT_RULES) -> DataFrame:
+    """The screened pairs, written, with the rows of every stage recorded.
+
+    Rows that belong to no report group are kept, and counted as ``ungrouped``.
+    """
+    run = chemistry_run(spark, tables_dir, window, rules)
+    screened = materialize(run.screened, "screened")
+    record_counts("screen_chemistry", pairing_counts(run).unionByName(count_screened(screened, rules)))
+    return screened
+
+
 def screen_chemistry_corrected(spark: SparkSession, tables_dir: str,
                                window: DateWindow = FULL_HISTORY) -> DataFrame:
     """Screening with every documented correction switched on."""
@@ -189,7 +213,7 @@ def screen_chemistry_corrected(spark: SparkSession, tables_dir: str,
 def split_by_qc_group(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Rows per report group, including the rows that belong to no group."""
-    return screen_chemistry(spark, tables_dir, window, rules).groupBy("qc_group").agg(
+    return screened_pairs(spark, tables_dir, window, rules).groupBy("qc_group").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -219,7 +243,7 @@ def nitrogen_missing_component(spark: SparkSession, tables_dir: str,
 def rescued_by_tier2(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                      rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Replicate pairs that failed the RPD limit but passed the concentration-band tier."""
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     return s.where(
         (F.col("qc_failed_criteria1") == FAIL) & (F.col("qc_failed_criteria2") == PASS)
         & ~F.col("parameter").eqNullSafe(F.lit(rules.total_nitrogen))
@@ -304,7 +328,7 @@ def verdict_changes_between_cutoffs(
 def failed_rows_for_review(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                            rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Every failed pair with empty reviewer columns."""
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     return s.where(F.col("qc_failed_overall") == FAIL).withColumns({
         "notes": F.lit(None).cast("string"), "dont_use": F.lit(None).cast("string")})
 
@@ -313,32 +337,32 @@ def failed_rows_for_review(spark: SparkSession, tables_dir: str, window: DateWin
 
 def fail_rate_by_location(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                           rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    return worst_first(fail_rates(screen_chemistry(spark, tables_dir, window, rules), ["loc_id"]),
+    return worst_first(fail_rates(screened_pairs(spark, tables_dir, window, rules), ["loc_id"]),
                        "loc_id")
 
 
 def fail_rate_by_parameter(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                            rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    return worst_first(fail_rates(screen_chemistry(spark, tables_dir, window, rules), ["parameter"]),
+    return worst_first(fail_rates(screened_pairs(spark, tables_dir, window, rules), ["parameter"]),
                        "parameter")
 
 
 def fail_rate_by_year(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                       rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     rates = fail_rates(s, [F.substring("qc_sample", 1, 4).alias("year")])
     return worst_first(rates, "year")
 
 
 def status_distribution(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                         rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    return verdict_shares(screen_chemistry(spark, tables_dir, window, rules))
+    return verdict_shares(screened_pairs(spark, tables_dir, window, rules))
 
 
 def rpd_statistics(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                    rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Mean, exact median and count of non-NULL RPD for the replicate and sediment groups."""
-    return rpd_summary(screen_chemistry(spark, tables_dir, window, rules))
+    return rpd_summary(screened_pairs(spark, tables_dir, window, rules))
 
 
 def rpd_summary(screened: DataFrame) -> DataFrame:
@@ -354,7 +378,7 @@ def worst_chem_dup_parameters(spark: SparkSession, tables_dir: str,
                               window: DateWindow = FULL_HISTORY,
                               rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Parameters of laboratory duplicates ranked by fail ratio, worst first."""
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     rates = fail_rates(s, ["parameter"], ("Chem_DUP",))
     # One row per parameter: the ranking window sees a table bounded by the analyte list.
     order = Window.orderBy(F.desc_nulls_last("fail_ratio"), F.col("parameter").asc_nulls_last())
@@ -367,7 +391,7 @@ def worst_chem_dup_parameters(spark: SparkSession, tables_dir: str,
 def fail_rate_rollup(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                      rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Fail rates over grouping sets of (report group, location, parameter, year)."""
-    rows = report_rows(screen_chemistry(spark, tables_dir, window, rules)).withColumn(
+    rows = report_rows(screened_pairs(spark, tables_dir, window, rules)).withColumn(
         "year", F.substring("qc_sample", 1, 4))
     dims = ["qc_group", "loc_id", "parameter", "year"]
     grouping_sets = [
@@ -387,7 +411,7 @@ def fail_rate_rollup(spark: SparkSession, tables_dir: str, window: DateWindow =
 
 def monthly_fail_trend(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                        rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    rows = report_rows(screen_chemistry(spark, tables_dir, window, rules))
+    rows = report_rows(screened_pairs(spark, tables_dir, window, rules))
     month = F.trunc(sample_date(F.col("qc_sample")), "month")
     agg = rows.where(month.isNotNull()).groupBy("qc_group", month.alias("month")).agg(
         *verdict_counts(F.col("qc_failed_overall")))
@@ -396,7 +420,7 @@ def monthly_fail_trend(spark: SparkSession, tables_dir: str, window: DateWindow
 
 def lab_fail_rates(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                    rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    return fail_rates(screen_chemistry(spark, tables_dir, window, rules),
+    return fail_rates(screened_pairs(spark, tables_dir, window, rules),
                       ["qc_lab_id", "field_lab_id"])
 
 
@@ -404,7 +428,7 @@ def blank_contamination_by_analyte(spark: SparkSession, tables_dir: str,
                                    window: DateWindow = FULL_HISTORY,
                                    rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """How often field and rinse blanks reach their LOQ, per analyte and year."""
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     q, loq = F.col("qc_value"), F.col("qc_loq")
     return s.where(in_set(F.col("qc_type"), rules.blank_types)).groupBy(
         "qc_type", "storet_num", "parameter", F.substring("qc_sample", 1, 4).alias("year")).agg(
@@ -419,7 +443,7 @@ def rpd_by_concentration_band(spark: SparkSession, tables_dir: str,
                               window: DateWindow = FULL_HISTORY,
                               rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """Replicate agreement in the low and high concentration bands, per parameter."""
-    s = screen_chemistry(spark, tables_dir, window, rules)
+    s = screened_pairs(spark, tables_dir, window, rules)
     q, f, loq, r = F.col("qc_value"), F.col("field_value"), F.col("qc_loq"), F.col("rpd")
     band_limit = F.lit(rules.band_factor) * loq
     rows = s.where(in_set(F.col("qc_type"), rules.replicate_types) & r.isNotNull()
@@ -439,7 +463,7 @@ def approx_rpd_quantiles(spark: SparkSession, tables_dir: str, window: DateWindo
     ``percentile_approx`` keeps a bounded sketch per group, so the cost does not
     grow with a group's size; rank error is at most 1/accuracy of the count.
     """
-    rows = report_rows(screen_chemistry(spark, tables_dir, window, rules)).where(
+    rows = report_rows(screened_pairs(spark, tables_dir, window, rules)).where(
         F.col("rpd").isNotNull())
     q = F.percentile_approx("rpd", [0.5, 0.9], accuracy)
     return rows.groupBy("qc_group", "parameter").agg(

@@ -15,7 +15,7 @@ from aquaqc.operators.chemistry import RESULT_KEYS, RESULT_TEXTS
 from aquaqc.operators.dedup import keep_conflicts
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.plans.calibration import latest_calibration
-from aquaqc.plans.chemistry import screen_chemistry
+from aquaqc.plans.chemistry import screened_pairs
 from aquaqc.session import fresh_folder, materialize
 from aquaqc.sources.tables import LabTables
 from aquaqc.sources.writers import read_written, write_table
@@ -66,7 +66,7 @@ def qualified_field_results(spark: SparkSession, tables_dir: str, window: DateWi
     written to ``out_dir``.
     """
     t = LabTables(spark, tables_dir)
-    replicates = materialize(replicate_evidence(screen_chemistry(spark, tables_dir, window, rules), rules), "replicates")
+    replicates = materialize(replicate_evidence(screened_pairs(spark, tables_dir, window, rules), rules), "replicates")
     blanks = materialize(blank_evidence(filter_window(t.qc_results, "qc_sample", window), rules), "blanks")
     calibrations = materialize(calibration_evidence(
         latest_calibration(spark, tables_dir, window, rules), rules), "calibrations")

@@ -19,15 +19,16 @@ from aquaqc.config import (
     DEFAULT_RULES, FAIL, FULL_HISTORY, DateWindow, QCRules,
 )
 from aquaqc.operators import biology as bio
-from aquaqc.operators.chemistry import dedup_results, split_sediment
+from aquaqc.operators.chemistry import dedup_results
 from aquaqc.operators.summaries import fail_rates, report_rows, status_distribution, worst_first
 from aquaqc.plans.audits import coordinates
 from aquaqc.plans.biology import biology_run, score_distribution, score_statistics
-from aquaqc.plans.calibration import calibration_run
+from aquaqc.plans.calibration import calibration_parts, calibration_run
 from aquaqc.plans.chemistry import chemistry_run, rpd_summary
 from aquaqc.schemas import LAB_TABLES
-from aquaqc.session import fresh_folder, materialize, work_dir
+from aquaqc.session import fresh_folder, work_dir
 from aquaqc.sources.tables import LabTables, read_table
+from aquaqc.stage_counts import count_screened, count_stages
 from aquaqc.sources.writers import fixed, publish_folder, read_written, row_counts, write_table
 
 
@@ -129,12 +130,10 @@ def write_report(spark: SparkSession, tables_dir: str, window: DateWindow, rules
     for name, df in bio_summaries(scores).items():
         save(name, df)
 
-    # Calibration: the sheet, the lake profile days apart, and the standards passed through.
+    # Calibration: the sheet, its lake profile days apart, and the standards passed through.
     c = calibration_run(spark, tables_dir, window, rules)
-    sheet = materialize(c.sheet, "calibration_sheet")
-    save("calibration_tracking", sheet.where("not is_profile"))
-    save("lake_profile_days", sheet.where("is_profile"))
-    save("scan_standards", c.standards)
+    for name, part in calibration_parts(save("calibration_tracking", c.sheet), c.standards).items():
+        save(name, part)
 
     # Stations sampled in the window.
     t = LabTables(spark, tables_dir)
@@ -200,8 +199,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow =
     chem = chemistry_run(spark, tables_dir, window, rules)
     b = biology_run(spark, tables_dir, window, rules)
     t = LabTables(spark, tables_dir)
-    water, sediment = split_sediment(chem.screened, rules)
-    stages = {
+    stages = count_stages({
         "qc_results_in_window": chem.qc_results,
         "qc_samples": chem.qc_samples,
         "results_in_window": chem.results,
@@ -214,14 +212,5 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, window: DateWindow =
         "taxa": t.taxa,
         "locations": t.locations,
         "chemistry_pairs": chem.pairs,
-        "screened": chem.screened,
-        "water": water,
-        "sediment": sediment,
-        "ungrouped": chem.screened.where(F.col("qc_group").isNull()),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    })
+    return stages.unionByName(count_screened(chem.screened, rules))

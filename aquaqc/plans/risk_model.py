@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from aquaqc.config import DEFAULT_RULES, FAIL, FULL_HISTORY, PASS, DateWindow, QCRules
 from aquaqc.functions.dates import sample_date
 from aquaqc.functions.nulls import in_set
-from aquaqc.plans.chemistry import screen_chemistry
+from aquaqc.plans.chemistry import screened_pairs
 from aquaqc.session import materialize
 
 CATEGORICAL = ("qc_lab_id", "field_lab_id", "storet_num", "loc_id", "qc_type", "band")
@@ -95,7 +95,7 @@ def qc_failure_risk_model(spark: SparkSession, tables_dir: str, window: DateWind
                           train_until: dt.date = DEFAULT_TRAIN_UNTIL) -> DataFrame:
     """Held-out replicate pairs (sampled after ``train_until``) with their predicted failure risk."""
     # Model fitting passes over the rows many times; they are written once.
-    rows = materialize(training_rows(screen_chemistry(spark, tables_dir, window, rules), rules),
+    rows = materialize(training_rows(screened_pairs(spark, tables_dir, window, rules), rules),
                        "risk_rows")
     model = fit_risk_model(rows, train_until)
     return score_pairs(model, rows.where(F.col("sampled_on") > F.lit(train_until)))

@@ -8,10 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from aquaqc.config import FULL_HISTORY
+from aquaqc.config import FULL_HISTORY, DateWindow
 from aquaqc.operators.chemistry import dedup_results
-from aquaqc.plans import chemistry, report
+from aquaqc.plans import audits, biology, calibration, chemistry, report
 from aquaqc.schemas import LAB_TABLES
+from aquaqc.stage_counts import recorded_counts
 from aquaqc.streaming.results_merge import backfill, curated_results, merge_batch
 
 
@@ -56,8 +57,42 @@ def test_run_qc_writes_tables_equal_to_the_jobs_and_reruns_identically(spark, da
     root = os.path.join(out, FULL_HISTORY.label)
     written = spark.read.schema(screened.schema).parquet(os.path.join(root, "screen_chemistry"))
     assert multiset(written.select(*screened.columns)) == multiset(screened)
-    rates = spark.read.parquet(os.path.join(root, "fail_rate_by_parameter"))
-    assert multiset(rates) == multiset(chemistry.fail_rate_by_parameter(spark, tables))
+    jobs = {name: getattr(module, name) for module in (chemistry, biology, calibration, audits)
+            for name in first if hasattr(module, name)}
+    assert set(first) - set(jobs) == {"main_calibration_sheet"}
+    for name, job in jobs.items():
+        wanted = job(spark, tables)
+        written = spark.read.schema(wanted.schema).parquet(os.path.join(root, name))
+        assert multiset(written) == multiset(wanted), name
+
+
+def test_calibration_parts_are_written_apart(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="aquaqc-calibration-")
+    sheet = calibration.calibration_tracking(spark, os.path.join(data_dir, "sf0.001"), out_dir=out)
+    parts = {name: spark.read.parquet(f"{out}/{name}") for name in os.listdir(out)}
+    assert set(parts) == {"calibration_tracking", "main_calibration_sheet", "lake_profile_days", "scan_standards"}
+    assert multiset(sheet) == multiset(parts["main_calibration_sheet"].union(parts["lake_profile_days"]))
+    assert parts["lake_profile_days"].where("not is_profile").count() == 0 < parts["scan_standards"].count()
+
+
+def test_runs_record_the_rows_of_their_stages(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    pairs = chemistry.prepare_chemistry(spark, tables)
+    screened = chemistry.screen_chemistry(spark, tables)
+    runs = {}
+    for r in recorded_counts(spark).orderBy("started_at").collect():
+        runs.setdefault(r["job"], {})[r["stage"]] = r["rows"]
+    counts = {r["stage"]: r["rows"] for r in report.stage_row_counts(spark, tables).collect()}
+    assert runs["prepare_chemistry"]["chemistry_pairs"] == pairs.count()
+    assert runs["screen_chemistry"]["ungrouped"] == screened.where("qc_group is null").count() > 0
+    for stages in runs.values():
+        before = stages.pop("pairs_before_deduplication")
+        assert before >= stages["chemistry_pairs"] and stages.items() <= counts.items()
+
+
+def test_window_of_the_last_year():
+    window = DateWindow.last_days(end=dt.date(2024, 12, 31))
+    assert (window.start, window.end) == (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 
 
 def test_detail_tables_write_one_folder_per_group(spark, data_dir):
@@ -73,8 +108,6 @@ def test_detail_tables_write_one_folder_per_group(spark, data_dir):
 
 
 def test_empty_window_writes_empty_tables_with_full_schema(spark, data_dir):
-    from aquaqc.config import DateWindow
-
     tables = os.path.join(data_dir, "sf0.001")
     window = DateWindow(dt.date(1990, 1, 1), dt.date(1990, 12, 31))
     out = tempfile.mkdtemp(prefix="aquaqc-empty-")
