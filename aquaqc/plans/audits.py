@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquaqc.config import DEFAULT_RULES, FULL_HISTORY, DateWindow, QCRules
@@ -11,7 +11,9 @@ from aquaqc.functions.nulls import in_set
 from aquaqc.functions.rules import dms_to_decimal, ratio, trim_whitespace
 from aquaqc.operators.joins import null_safe_join
 from aquaqc.operators.summaries import fail_rates, with_fail_ratio
+from aquaqc.operators.typos import near_ids
 from aquaqc.plans.chemistry import screened_pairs
+from aquaqc.session import materialize
 from aquaqc.sources.tables import LabTables
 
 
@@ -103,6 +105,36 @@ def orphan_qc_results(spark: SparkSession, tables_dir: str,
                           F.coalesce("header_any_type", F.lit(False)).alias("header_any_type"))
 
 
+def repaired_sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample ids that lead nowhere, with the right id where one typing mistake explains them.
+
+    QC results look for their header by ``qc_sample``, and headers for their field sample
+    by ``assoc_samp``.  ``suggestion`` is the known id of the same station one mistake
+    away, unless there are several ``candidates``.
+    """
+    t = LabTables(spark, tables_dir)
+
+    def repaired(source: str, used: DataFrame, known: DataFrame) -> DataFrame:
+        ids = ["loc_id", "sample_id"]
+        known = known.distinct()
+        counts = used.where("sample_id is not null").groupBy(*ids).agg(F.count(F.lit(1)).alias("rows"))
+        # Written, so that Spark knows how few there are when it joins them.
+        unknown = materialize(null_safe_join(counts, known, ids, "left_anti"), "unknown_ids")
+        found = near_ids(unknown, known).groupBy(*ids).agg(
+            F.count(F.lit(1)).alias("candidates"), F.min("candidate").alias("candidate"))
+        return null_safe_join(unknown, found, ids).select(
+            F.lit(source).alias("source"), *ids, "rows",
+            F.coalesce("candidates", F.lit(0).cast("bigint")).alias("candidates"),
+            F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggestion"))
+
+    def ids_of(table: DataFrame, column: str) -> DataFrame:
+        return table.select("loc_id", F.col(column).alias("sample_id"))
+
+    headers = ids_of(t.qc_samples, "qc_sample")
+    return repaired("qc_sample", ids_of(t.qc_results, "qc_sample"), headers).unionByName(
+        repaired("assoc_samp", ids_of(t.qc_samples, "assoc_samp"), ids_of(t.results, "sample_num")))
+
+
 def qc_frequency_by_location_year(spark: SparkSession, tables_dir: str,
                                   rules: QCRules = DEFAULT_RULES) -> DataFrame:
     """QC samples of each kind per field sample, per station and year."""
@@ -131,6 +163,37 @@ def qc_frequency_by_location_year(spark: SparkSession, tables_dir: str,
     )
 
 
+def samples_collected_vs_projected(spark: SparkSession, tables_dir: str,
+                                   rules: QCRules = DEFAULT_RULES) -> DataFrame:
+    """Samples of each kind that a station collected each month, against the same month of the year before.
+
+    There is no sampling plan, so last year's samples are what was to be expected.  Months
+    begin a year after the first one with any sample.
+    """
+    t = LabTables(spark, tables_dir)
+    qc_type = F.col("qc_type")
+    kind = F.when(in_set(qc_type, rules.replicate_types), "replicate").when(
+        in_set(qc_type, (*rules.blank_types, "TBLK")), "blank")
+
+    def samples(table: DataFrame, id_column: str, kind: Column) -> DataFrame:
+        return table.select("loc_id", F.col(id_column).alias("sample_id"), kind.alias("kind")).distinct()
+
+    field = samples(t.results, "sample_num", F.lit("field")).union(samples(t.bioresults, "sample_num", F.lit("field")))
+    qc = samples(t.qc_samples, "qc_sample", kind).union(samples(t.qc_biosamples, "qc_sample", kind))
+    month = F.trunc(sample_date(F.col("sample_id")), "month")
+    collected = materialize(
+        field.union(qc).distinct().withColumn("month", month)
+        .where("loc_id is not null and month is not null and kind is not null")
+        .groupBy("loc_id", "month", "kind").agg(F.count(F.lit(1)).alias("collected")), "samples_by_month")
+    first, last = collected.agg(F.add_months(F.min("month"), 12), F.max("month")).first()
+    projected = collected.select("loc_id", F.add_months("month", 12).alias("month"), "kind", F.col("collected").alias("projected"))
+    zero = F.lit(0).cast("bigint")
+    both = collected.join(projected, ["loc_id", "month", "kind"], "full").where(F.col("month").between(first, last))
+    return both.select("loc_id", "month", "kind", F.coalesce("collected", zero).alias("collected"),
+                       F.coalesce("projected", zero).alias("projected")).withColumn(
+        "missing", F.greatest(F.col("projected") - F.col("collected"), zero))
+
+
 def approx_distinct_field_samples(spark: SparkSession, tables_dir: str,
                                   rsd: float = 0.007) -> DataFrame:
     """Approximate distinct field samples per station and year, from a HyperLogLog++ sketch."""

@@ -65,3 +65,38 @@ SELECT f.loc_id, f.year, f.field_samples, coalesce(p.replicates, 0) AS replicate
        coalesce(p.blanks, 0) AS blanks, coalesce(p.other_qc, 0) AS other_qc,
        coalesce(p.replicates, 0)::DOUBLE / f.field_samples::DOUBLE AS replicate_ratio
 FROM field f LEFT JOIN per p ON f.loc_id IS NOT DISTINCT FROM p.loc_id AND f.year = p.year"""
+
+REPAIRED_SAMPLE_IDS_SQL = """
+WITH used AS (
+    SELECT 'qc_sample' AS source, loc_id, qc_sample AS sample_id FROM qc_results
+    UNION ALL SELECT 'assoc_samp', loc_id, assoc_samp FROM qc_samples WHERE assoc_samp IS NOT NULL),
+known AS (
+    SELECT DISTINCT 'qc_sample' AS source, loc_id, qc_sample AS sample_id FROM qc_samples
+    UNION SELECT DISTINCT 'assoc_samp', loc_id, sample_num FROM results),
+unknown AS (
+    SELECT source, loc_id, sample_id, count(*) AS rows FROM used u
+    WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.source = u.source AND k.loc_id IS NOT DISTINCT FROM u.loc_id
+                      AND k.sample_id = u.sample_id)
+    GROUP BY ALL)
+SELECT u.source, u.loc_id, u.sample_id, u.rows, count(k.sample_id) AS candidates,
+    CASE WHEN count(k.sample_id) = 1 THEN min(k.sample_id) END AS suggestion
+FROM unknown u LEFT JOIN known k ON k.source = u.source AND k.loc_id IS NOT DISTINCT FROM u.loc_id
+    AND damerau_levenshtein(k.sample_id, u.sample_id) = 1
+GROUP BY ALL"""
+
+SAMPLES_COLLECTED_VS_PROJECTED_SQL = f"""
+WITH samples AS (
+    SELECT loc_id, sample_num AS id, 'field' AS kind FROM results UNION SELECT loc_id, sample_num, 'field' FROM bioresults
+    UNION SELECT loc_id, qc_sample, CASE WHEN qc_type IN ('DUP', 'SPL', 'DDL') THEN 'replicate' ELSE 'blank' END
+    FROM (SELECT loc_id, qc_sample, qc_type FROM qc_samples UNION SELECT loc_id, qc_sample, qc_type FROM qc_biosamples)
+    WHERE qc_type IN ('DUP', 'SPL', 'DDL', 'FBLK', 'RNS', 'TBLK')),
+months AS (
+    SELECT loc_id, CAST(date_trunc('month', {id_date_sql('id')}) AS DATE) AS month, kind, count(*) AS n
+    FROM samples WHERE loc_id IS NOT NULL AND {id_date_sql('id')} IS NOT NULL GROUP BY ALL),
+listed AS (SELECT loc_id, month, kind FROM months
+    UNION SELECT loc_id, CAST(month + INTERVAL 1 YEAR AS DATE), kind FROM months)
+SELECT l.loc_id, l.month, l.kind, coalesce(c.n, 0) AS collected, coalesce(p.n, 0) AS projected,
+    greatest(coalesce(p.n, 0) - coalesce(c.n, 0), 0) AS missing
+FROM listed l LEFT JOIN months c ON c.loc_id = l.loc_id AND c.month = l.month AND c.kind = l.kind
+LEFT JOIN months p ON p.loc_id = l.loc_id AND p.month + INTERVAL 1 YEAR = l.month AND p.kind = l.kind
+WHERE l.month BETWEEN (SELECT min(month) + INTERVAL 1 YEAR FROM months) AND (SELECT max(month) FROM months)"""

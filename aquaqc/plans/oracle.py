@@ -7,6 +7,8 @@ from aquaqc.plans import biology_sql as bio
 from aquaqc.plans import calibration_sql as cal
 from aquaqc.plans import chemistry_sql as chem
 from aquaqc.plans import evidence_sql as evi
+from aquaqc.plans import intake_sql as int_
+from aquaqc.plans import trends_sql as tre
 
 
 def reference_sql() -> dict[str, str]:
@@ -61,6 +63,13 @@ def reference_sql() -> dict[str, str]:
         "sonde_reading_calibration": evi.SONDE_READING_CALIBRATION_SQL,
         "qualified_field_results": evi.QUALIFIED_FIELD_RESULTS_SQL,
         "blank_carryover": evi.BLANK_CARRYOVER_SQL,
+        "nondetect_statistics": tre.NONDETECT_STATISTICS_SQL,
+        "neighbour_disagreement": tre.NEIGHBOUR_DISAGREEMENT_SQL,
+        "unusual_results": tre.UNUSUAL_RESULTS_SQL,
+        "quarantine_results": int_.QUARANTINE_RESULTS_SQL,
+        "inconsistent_fractions": int_.INCONSISTENT_FRACTIONS_SQL,
+        "samples_collected_vs_projected": aud.SAMPLES_COLLECTED_VS_PROJECTED_SQL,
+        "repaired_sample_ids": aud.REPAIRED_SAMPLE_IDS_SQL,
         "location_coordinates": aud.LOCATION_COORDINATES_SQL,
         "sampled_locations": aud.SAMPLED_LOCATIONS_SQL,
         "analyte_name_conflicts": aud.ANALYTE_NAME_CONFLICTS_SQL,

@@ -39,10 +39,10 @@ def tables(name):
 
 
 def jobs():
-    from aquaqc.plans import audits, biology, calibration, evidence, sondes
+    from aquaqc.plans import audits, biology, calibration, evidence, intake, sondes, trends
 
     named = {}
-    for module in (chemistry, biology, calibration, audits, evidence, sondes):
+    for module in (chemistry, biology, calibration, audits, evidence, intake, sondes, trends):
         for name in dir(module):
             named.setdefault(name, getattr(module, name))
     named["sample_date"] = chemistry.sample_dates
@@ -52,7 +52,8 @@ def jobs():
 CORE = ["dedup_results", "prepare_chemistry", "screen_chemistry", "total_nitrogen_status",
         "fail_rate_by_parameter", "rpd_statistics", "bray_curtis", "calibration_tracking",
         "sonde_reading_calibration", "qualified_field_results", "blank_carryover",
-        "swapped_plankton_samples"]
+        "swapped_plankton_samples", "nondetect_statistics", "repaired_sample_ids", "neighbour_disagreement",
+        "quarantine_results", "inconsistent_fractions", "samples_collected_vs_projected", "unusual_results"]
 
 
 def test_every_reference_query_has_a_job():
