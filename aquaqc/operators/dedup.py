@@ -6,11 +6,11 @@ kept, exact repeats included, so that no conflicting report is lost.  The row
 kept is the least by the non-key columns in column order, ascending, NULLs last,
 which makes the result independent of input order.
 
-The plan is built for skew: one partial aggregate per key finds both the
-conflict flag and the least row, so a hot key is combined map-side and never
-gathered into one task.  Its result is written once, which starts a job; a second
-scan fetches the full rows of the keys in conflict, whose written size lets Spark
-choose the join.
+Most keys have one row, which needs no comparison.  So keys are first counted by a hash,
+which moves a number for each row instead of the row.  Only rows whose hash occurs more than once
+are written and compared: a partial aggregate for each key finds both the conflict flag and
+the least row, so a hot key is combined map-side and never gathered into one task.  Keys that
+share a hash by chance are merely compared as well.
 """
 
 from __future__ import annotations
@@ -40,16 +40,22 @@ def keep_conflicts(
     order_cols = list(order_cols or [c for c in cols if c not in keys])
     if sorted(order_cols) != sorted(c for c in cols if c not in keys):
         raise ValueError("order_cols must list every non-key column exactly once")
+    hashed = df.withColumn("__hash", F.xxhash64(*keys))
+    repeated = materialize(hashed.groupBy("__hash").count().where("count > 1").select("__hash"), "repeated_keys")
+    single = hashed.join(repeated, "__hash", "left_anti")
+    several = materialize(hashed.join(repeated, "__hash", "left_semi").drop("__hash"), "rows_of_repeated_keys")
     ident = text_identity(*texts)
-    summary = materialize(df.groupBy(*keys).agg(
+    summary = several.groupBy(*keys).agg(
         (F.min(ident) != F.max(ident)).alias("__conflict"),
         F.min(nulls_last_key(*order_cols)).alias("__least"),
-    ), "key_summaries")
+    )
     agreed = summary.where(~F.col("__conflict")).select(
         *[F.col(k) for k in keys],
         *[F.col("__least")[c].alias(c) for c in order_cols],
     )
-    conflict_keys = materialize(summary.where(F.col("__conflict")).select(*keys), "disputed_keys")
-    disputed = null_safe_join(df, conflict_keys, list(keys), "left_semi")
-    is_disputed = [[F.lit(value).alias(flag)] if flag else [] for value in (False, True)]
-    return agreed.select(*cols, *is_disputed[0]).unionByName(disputed.select(*cols, *is_disputed[1]))
+    disputed = null_safe_join(several, summary.where(F.col("__conflict")).select(*keys), list(keys), "left_semi")
+
+    def part(rows: DataFrame, is_disputed: bool) -> DataFrame:
+        return rows.select(*cols, *([F.lit(is_disputed).alias(flag)] if flag else []))
+
+    return part(single, False).unionByName(part(agreed, False)).unionByName(part(disputed, True))
