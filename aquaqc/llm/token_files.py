@@ -17,12 +17,13 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.corpus import read_table, text_or_empty
-from aquaqc.llm.pieces import LibraryEncoder, Memory, split_pieces, stretches
+from aquaqc.llm.pieces import SPLIT_PATTERN, LibraryEncoder
 from aquaqc.llm.simple8b import pack, unpack
 from aquaqc.session import fresh_folder
 
@@ -32,16 +33,24 @@ BLOCKS = "file int, before long, n_ids long, doc_ids array<long>, starts array<l
 
 
 class IdEncoder:
+    """Token ids as the tokenizers library gives them.
+
+    The library reads the vocabulary and encodes texts with strings of added tokens.  For all
+    others tiktoken merges the same vocabulary, whose ids are the order of its merges, at a
+    fraction of the cost.
+    """
+
     def __init__(self, path: str):
         self.encoder = LibraryEncoder(path)
-        self.known = Memory(lambda part: array("I", [
-            i for p in split_pieces(part) for i in self.encoder.piece_ids(p)]).tobytes())
+        byte_of = {letter: byte for byte, letter in self.encoder.letters.items()}
+        spelled = self.encoder.whole.get_vocab(with_added_tokens=False).items()
+        self.merges = tiktoken.Encoding("tokens", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
+            bytes(map(byte_of.__getitem__, token)): i for token, i in spelled if byte_of.keys() >= set(token)})
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        if self.encoder.has_added_token(text):
-            return array("I", self.encoder.text_ids(text)).tobytes()
-        return b"".join([self.known[part] for part in stretches(text)])
+        has_added = self.encoder.has_added_token(text)
+        return array("I", (self.encoder.text_ids if has_added else self.merges.encode_ordinary)(text)).tobytes()
 
 
 @cache
