@@ -132,10 +132,25 @@ class Vocabulary:
         return ids, classes, np.array(starts, np.int64), rare
 
 
+def commonest(words: DataFrame) -> DataFrame:
+    """The ``KEPT`` commonest words or a little fewer, cut off at a count that a short histogram gives.
+
+    So no task has to rank the words of all others.
+    """
+    step = F.floor(16 * F.log("n"))
+    least, room = None, KEPT
+    for row in sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    return words.where(step >= F.lit(least))  # none if the commonest are too many
+
+
 def learn_vocabulary(words: DataFrame, texts: int) -> Vocabulary:
     """The commonest words of the table that ``count_words`` gives, and the totals of each class."""
-    short = words.where(F.octet_length("word") <= LONGEST_KEPT)
-    kept = short.orderBy(F.desc("n"), "word").limit(KEPT).toArrow()
+    kept = commonest(words.where(F.octet_length("word") <= LONGEST_KEPT)).toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")])
     common, counts = kept["word"].to_pylist(), kept["n_training"].to_numpy()
     last = F.conv(F.hex(F.substring("word", -2, 2)), 16, 10).cast("long")
     by_ending = words.groupBy((last * 40503 % 65521 % ENDINGS).cast("int").alias("ending")).agg(
