@@ -3,12 +3,14 @@
 The pages of a host share their frame: menus, notices and footers stand in the
 same branch of every page and say much the same, while articles differ.  All
 pages of a host are merged into one tree.  A text's importance is how little it
-is spread over the pages that have its branch: 1 on one page, 0 on all of them.
+is spread over the pages that have its branch: 1 on one page, near 0 on all of many.
 A branch's importance is the mean of its texts'.  A text goes if both together
-are low, so one of a single page always stays and one of every page always
-goes, whatever else the page has.  Branches named as a frame, such as ``nav``
+are low, so one of a single page always stays and one of every page goes,
+whatever else the page has.  Few pages tell little, so each branch is taken to have
+some more pages without its texts.  Branches named as a frame, such as ``nav``
 or ``comments``, go whole, as comments differ like articles do, unless nearly
-all that differs on the site stands in them.
+all that differs on the site stands in them and some of it is long.  So the only
+long text of a site of one page stays, however the elements around it are named.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ from pyspark.sql import functions as F
 from aquaqc.llm.corpus import read_table, text_or_empty
 from aquaqc.session import materialize
 
-FEW = 8  # pages below which a branch's repeats tell nothing
+UNSEEN_PAGES = 6  # pages that each branch is taken to have besides, on which its texts are not
 MOST = 0.5  # share of a site's differing text that no frame has, unless
 LITTLE = 0.1  # more than this part of it stands outside all frames
+LONG = 160  # characters of a text, times the pages of its branch, that tell an article from a menu
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset
@@ -164,12 +167,13 @@ def site_marks(pages: DataFrame) -> DataFrame:
     """(site, marks): keys of the texts of low importance, and of branches wrongly named as a frame."""
     texts = materialize(tree_texts(pages), "tree_texts")
     is_text, n = F.col("chars") > 0, F.col("pages")
-    # A text on n of a branch's m pages has the importance 1 - log n / log m.
+    # A text on n of a branch's m pages has the importance 1 - log n / log (m and the unseen pages).
     nodes = texts.groupBy("site", "branch").agg(
         F.max(F.when(~is_text, n)).alias("of"),
         F.sum(F.when(is_text, n)).alias("seen"), F.sum(F.when(is_text, n * F.log(n))).alias("spread"),
-        F.sum(n * F.col("chars")).alias("length"), F.sum(n * F.log(n) * F.col("chars")).alias("spread_length"))
-    many = F.greatest(F.log("of"), F.log(F.lit(2.0)))
+        F.sum(n * F.col("chars")).alias("length"), F.sum(n * F.log(n) * F.col("chars")).alias("spread_length"),
+        F.max("chars").alias("longest"))
+    many = F.log(F.col("of") + UNSEEN_PAGES)
 
     @F.pandas_udf("struct<frames:array<string>,article:boolean>")
     def told(paths: pd.Series) -> pd.DataFrame:
@@ -178,21 +182,22 @@ def site_marks(pages: DataFrame) -> DataFrame:
 
     nodes = materialize(nodes.select(
         "site", "branch", "of", (1 - F.col("spread") / F.col("seen") / many).alias("importance"),
-        (F.col("length") - F.col("spread_length") / many).alias("differing"), told("branch").alias("told"))
+        (F.col("length") - F.col("spread_length") / many).alias("differing"),
+        (F.col("longest") * F.col("of")).alias("long"), told("branch").alias("told"))
         .select("*", "told.*").drop("told"), "tree_nodes")
 
     # In an article, only what most pages say can be a notice.
     low = (1 - F.log(n) / many + F.col("importance") <= 1) & (~F.col("article") | (2 * n > F.col("of")))
-    repeated = (texts.where(is_text & (n > 1)).join(nodes.where(F.col("of") >= FEW), ["site", "branch"])
+    repeated = (texts.where(is_text & (n > 1)).join(nodes, ["site", "branch"])
                 .where(low).select("site", "key"))
 
     differing = F.sum("differing")
     sites = nodes.groupBy("site").agg(
         differing.alias("all"), F.sum(F.when(F.size("frames") == 0, F.col("differing")).otherwise(0)).alias("free"))
     key = F.udf(lambda frame: _key(frame), "long")
-    wrappers = (nodes.select("site", "of", "differing", F.explode("frames").alias("frame"))
-                .groupBy("site", "frame").agg(differing.alias("inside"), F.max("of").alias("of"))
-                .join(sites, "site").where((F.col("of") >= FEW) & (F.col("inside") > MOST * F.col("all"))
+    wrappers = (nodes.select("site", "long", "differing", F.explode("frames").alias("frame"))
+                .groupBy("site", "frame").agg(differing.alias("inside"), F.max("long").alias("long"))
+                .join(sites, "site").where((F.col("long") >= LONG) & (F.col("inside") > MOST * F.col("all"))
                                            & (F.col("free") < LITTLE * F.col("all")))
                 .select("site", key("frame").alias("key")))
     return repeated.unionByName(wrappers).groupBy("site").agg(F.collect_set("key").alias("marks"))

@@ -42,6 +42,19 @@ def test_what_a_site_repeats_outweighs_names(spark):
     assert found == {i: f"First long text {i}\n\nSecond long text {i}" for i in range(60)}
 
 
+def test_small_sites_keep_articles_and_lose_what_their_pages_share(spark):
+    # Invented sites of one to five pages; a wrapper's name must not cost a page its only long text.
+    text = "A long paragraph that tells something about {0}. " * 5
+    wrapped = """<body><nav><a>Home</a></nav><main class="content has-sidebar"><h1>On {0}</h1><p>%s</p></main>
+        <div class="sidebar"><p>Read more</p></div></body>""" % text
+    menu_only = "<body><nav><a>Home</a><a>News</a></nav><footer>All rights reserved</footer></body>"
+    notice = "<body><div class=x><p>Please give to {1}</p></div><div class=y><p>%s</p></div></body>" % text
+    rows = [(1, "http://one.example/", wrapped.format("one")), (2, "http://menu.example/", menu_only)]
+    rows += [(10 + i, "http://few.example/", notice.format(i, "us")) for i in range(5)]
+    told = {i: text.format(i).strip() for i in ["one", *range(5)]}
+    assert extract(spark, rows) == {1: "On one\n\n" + told["one"], 2: "", **{10 + i: told[i] for i in range(5)}}
+
+
 def test_odd_pages(spark):
     found = extract(spark, [(1, None, None), (2, "::not a url", ""), (3, "x", "plain text"), (4, None, "<p>a<p>b</div>"),
                             (5, "http://h/", "<script>never closed"), (5, "http://h/", "<!-- <p>x</p> --><li>y")])
