@@ -27,6 +27,14 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """The name, or a longer one if the documents have a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def split_words(text: Column) -> Column:
     """The words of a text as an array; empty for a text without words."""
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))

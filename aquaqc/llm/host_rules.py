@@ -129,6 +129,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns only."""
-    judged = judge(materialize(measure(docs), "quality"))
-    return judged.where("kept").select(*docs.columns)
+    """The documents that the rules keep, with their own columns only, whatever these are called."""
+    hidden = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
+    measured = materialize(measure(docs.withColumnsRenamed(hidden), hidden["text"]), "quality")
+    return judge(measured, hidden["source"]).where("kept").select(*[F.col(h).alias(c) for c, h in hidden.items()])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaqc.llm.components import components
-from aquaqc.llm.corpus import in_parts, read_table, text_or_empty
+from aquaqc.llm.corpus import in_parts, read_table, spare_name, text_or_empty
 from aquaqc.session import materialize
 
 SHINGLE = 4
@@ -127,9 +127,13 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Drop every document but the one with the smallest id of each near-duplicate group.
+    """Drop every row but the first of each near-duplicate group.
 
-    Rows without a ``doc_id`` stay.
+    Rows are told apart by a number of their own, so it does not matter whether ids
+    repeat or are missing.
     """
-    dropped = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(materialize(dropped, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    row = spare_name(docs, "row")
+    # Written, so that each row keeps its number.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    dropped = near_duplicates(numbered, row).where("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(materialize(dropped, "copies"), row, "left_anti").select(*docs.columns)

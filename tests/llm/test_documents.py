@@ -90,6 +90,16 @@ def test_near_duplicates_of_odd_rows(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_stages_keep_rows_apart_that_share_an_id_or_have_none(spark):
+    # Made-up texts; the extra columns are named like those that the stages work with.
+    texts = [(1, made_text("p", 80)), (2, made_text("p", 80)), (2, made_text("q", 80)), (None, made_text("q", 80)),
+             (None, made_text("r", 80)), (3, made_text("s", 80)), (3, made_text("s", 80))]
+    rows = [(i, t, "s", i, f"r{n}", "mine") for n, (i, t) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_words long, row string, kept string")
+    assert sorted(r["row"] for r in simhash.keep_one_of_each_group(table).collect()) == ["r0", "r2", "r4", "r5"]
+    assert sorted(map(tuple, host_rules.keep_good_documents(table).collect()), key=lambda r: r[4]) == rows
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_near_for_shared_ones(spark, docs, none):
     rows = syncmers.add_fingerprint(docs, "text", "mark").select("doc_id", "text", "mark").collect()
     marks = {}
