@@ -1 +1 @@
-"""Incremental QC jobs: batch merges and Structured Streaming queries with versioned state."""
+"""Incremental QC jobs: batch merges and Structured Streaming queries with partitioned state."""

@@ -2,9 +2,8 @@
 
 Readings arrive as a stream of results rows.  Only rows of the calibrated
 sensor codes are kept (the code is part of the deduplication key, so this
-loses nothing).  A sampling day is a closed unit of work: each micro-batch
-rebuilds the sheet rows of the days it touched from every reading received for
-those days and replaces them in the current sheet.
+loses nothing).  Each micro-batch rebuilds the sheet of the sampling months it
+touches from every reading received for them.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from aquaqc.config import DEFAULT_RULES, FULL_HISTORY, DateWindow, QCRules
 from aquaqc.functions.dates import filter_window, sample_date
 from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
-from aquaqc.operators.joins import null_safe_join
 from aquaqc.schemas import LAB_TABLES
-from aquaqc.streaming.state import VersionedTable, trigger_options
+from aquaqc.streaming.state import StateTable, month_of, trigger_options
 
 RESULTS = LAB_TABLES["results"]
 
@@ -35,30 +33,22 @@ def build_sheet(results: DataFrame, analytes: DataFrame, events: DataFrame, wind
 
 
 def sheet_state(spark: SparkSession, root: str, analytes: DataFrame, events: DataFrame,
-                window: DateWindow = FULL_HISTORY, rules: QCRules = DEFAULT_RULES) -> VersionedTable:
+                window: DateWindow = FULL_HISTORY, rules: QCRules = DEFAULT_RULES) -> StateTable:
     empty = spark.createDataFrame([], RESULTS)
     schema = build_sheet(empty, analytes, events, window, rules).schema
-    return VersionedTable(spark, root, RESULTS, schema)
+    return StateTable(spark, root, RESULTS, schema, month_of(sample_date(F.col("sample_num"))),
+                      month_of(F.col("sample_date")))
 
 
-def apply_readings(state: VersionedTable, batch: DataFrame, batch_id: int, analytes: DataFrame,
+def apply_readings(state: StateTable, batch: DataFrame, batch_id: int, analytes: DataFrame,
                    events: DataFrame, window: DateWindow = FULL_HISTORY,
-                   rules: QCRules = DEFAULT_RULES, stream: str = "batches") -> bool:
-    """Apply one batch of results rows; returns False when this stream's batch was already applied."""
-    day = sample_date(F.col("sample_num"))
-
-    def rebuild(new: DataFrame, received: DataFrame):
-        touched = filter_window(new, "sample_num", window).select(day.alias("sample_date")).distinct()
-        received = received.withColumn("__day", day)
-        rows = received.join(touched, received["__day"] == touched["sample_date"], "left_semi").drop("__day")
-        return (build_sheet(rows, analytes, events, window, rules),
-                lambda old: null_safe_join(old, touched, ["sample_date"], "left_anti"))
-
+                   rules: QCRules = DEFAULT_RULES, stream: str = "batches") -> None:
+    """Apply one batch of results rows; applying it again changes nothing."""
     sensor_rows = batch.where(F.col("storet_num").isin(cal.sensor_codes(rules)))
-    return state.apply(sensor_rows, stream, batch_id, [day], rebuild, [F.col("sample_date")])
+    state.apply(sensor_rows, stream, batch_id, lambda rows: build_sheet(rows, analytes, events, window, rules))
 
 
-def start_calibration_stream(readings: DataFrame, state: VersionedTable, analytes: DataFrame,
+def start_calibration_stream(readings: DataFrame, state: StateTable, analytes: DataFrame,
                              events: DataFrame, checkpoint_location: str,
                              window: DateWindow = FULL_HISTORY,
                              rules: QCRules = DEFAULT_RULES,

@@ -1,48 +1,42 @@
 """Maintain a curated field results table as new rows are entered.
 
 Each batch of entered rows is merged with the conflict-preserving
-deduplication rule.  Only the keys a batch touches are recomputed, from every
-row received so far for those keys; all other curated rows carry over.  After
-each batch the curated table equals the deduplication of all rows entered so
-far.
+deduplication rule.  A key belongs to one sampling month, so only the months that a
+batch touches are deduplicated again, from every row received for them.  After each
+batch the curated table equals the deduplication of all rows entered so far.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aquaqc.operators.chemistry import RESULT_KEYS, dedup_results
-from aquaqc.operators.joins import null_safe_join
+from aquaqc.functions.dates import sample_date
+from aquaqc.operators.chemistry import dedup_results
 from aquaqc.schemas import LAB_TABLES
 from aquaqc.session import checkpoint_dir, work_dir
 from aquaqc.sources.tables import LabTables
-from aquaqc.streaming.state import VersionedTable, trigger_options
+from aquaqc.streaming.state import StateTable, month_of, trigger_options
 
 RESULTS_SCHEMA = LAB_TABLES["results"]
 BACKFILL = "backfill"
 
 
-def curated_results(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA)
+def curated_results(spark: SparkSession, root: str) -> StateTable:
+    month = month_of(sample_date(F.col("sample_num")))
+    return StateTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA, month, month)
 
 
-def merge_batch(store: VersionedTable, batch: DataFrame, batch_id: int, stream: str = "batches",
-                mark: str | None = None) -> bool:
-    """Merge one batch of entered rows; returns False when this stream's batch was already applied."""
-    def rebuild(new: DataFrame, received: DataFrame):
-        keys = new.select(*RESULT_KEYS).distinct()
-        touched = null_safe_join(received, keys, list(RESULT_KEYS), "left_semi")
-        return dedup_results(touched), lambda old: null_safe_join(old, keys, list(RESULT_KEYS), "left_anti")
+def merge_batch(store: StateTable, batch: DataFrame, batch_id: int | str, stream: str = "batches") -> None:
+    """Merge one batch of entered rows; merging it again changes nothing."""
+    store.apply(batch, stream, batch_id, dedup_results)
 
-    unit = [F.col(k) for k in RESULT_KEYS]
-    return store.apply(batch, stream, batch_id, unit, rebuild, unit, mark)
 
-
-def start_merge_stream(entered: DataFrame, store: VersionedTable,
+def start_merge_stream(entered: DataFrame, store: StateTable,
                        checkpoint_location: str,
                        trigger_interval: str | None = None) -> StreamingQuery:
     """Run the merge over a stream of entered rows, one merge per micro-batch.
@@ -59,23 +53,33 @@ def start_merge_stream(entered: DataFrame, store: VersionedTable,
     )
 
 
-def backfill(spark: SparkSession, results: DataFrame, store: VersionedTable) -> DataFrame:
-    """Merge the rows entered since the last backfill into ``store``, one entry year per batch.
+def merged_years(store: StateTable) -> dict[int | None, int]:
+    """How many rows of each entry year have been merged by ``backfill``."""
+    try:
+        merged = store.spark.read.schema("year int, rows long").parquet(f"{store.root}/merged_years")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["year"]: r["rows"] for r in merged.groupBy("year").agg(F.max("rows").alias("rows")).collect()}
+
+
+def backfill(spark: SparkSession, results: DataFrame, store: StateTable) -> DataFrame:
+    """Merge a table of entered rows into ``store``, one entry year per batch, and return the result.
 
-    Each batch records the latest entry time it holds, and the next backfill
-    takes the rows entered after it, so an interrupted one resumes where it
-    stopped and rows added later in a year are merged too.  Returns the curated
-    table.
+    A year's number of rows is stored once they are merged.  So an interrupted
+    backfill resumes with the year at which it stopped, and a later one merges just the
+    years that have grown, whatever the entry times of their new rows.  Rows without an
+    entry time are a batch of their own.
     """
-    done = [c for c in store.commits() if c.stream == BACKFILL]
-    entered = F.col("entered_at").cast("timestamp_ntz")
-    if done:
-        results = results.where(entered > F.lit(done[-1].mark).cast("timestamp_ntz"))
     year = F.year("entered_at")
-    spans = results.groupBy(year.alias("y")).agg(F.max(entered).cast("string").alias("mark")).collect()
-    for batch_id, r in enumerate(sorted(spans, key=lambda r: r["y"] or 0), done[-1].batch_id + 1 if done else 0):
-        merge_batch(store, results.where(year.eqNullSafe(F.lit(r["y"]))), batch_id, BACKFILL,
-                    r["mark"] or "0001-01-01")
+    merged = merged_years(store)
+    counts = {r["year"]: r["count"] for r in results.groupBy(year.alias("year")).count().collect()}
+    for y in sorted(counts, key=lambda y: y or 0):
+        if counts[y] != merged.get(y):
+            merge_batch(store, results.where(year.eqNullSafe(F.lit(y))), y or "undated", BACKFILL)
+            done = spark.createDataFrame([(y, counts[y])], "year int, rows long")
+            done.coalesce(1).write.mode("append").parquet(f"{store.root}/merged_years")
     return store.current()
 
 

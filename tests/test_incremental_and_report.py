@@ -13,7 +13,7 @@ from aquaqc.operators.chemistry import dedup_results
 from aquaqc.plans import audits, biology, calibration, chemistry, report
 from aquaqc.schemas import LAB_TABLES
 from aquaqc.stage_counts import recorded_counts
-from aquaqc.streaming.results_merge import backfill, curated_results, merge_batch
+from aquaqc.streaming.results_merge import backfill, curated_results, merge_batch, merged_years
 
 
 def multiset(df):
@@ -37,10 +37,10 @@ def test_merge_equals_dedup_of_everything_entered_so_far(spark):
     seen = []
     for i, b in enumerate(batches):
         seen += b
-        assert merge_batch(store, rows(spark, b), i)
+        merge_batch(store, rows(spark, b), i)
         assert multiset(store.current()) == multiset(dedup_results(rows(spark, seen)))
     # Re-applying a batch changes nothing.
-    assert not merge_batch(store, rows(spark, batches[1]), 1)
+    merge_batch(store, rows(spark, batches[1]), 1)
     assert multiset(store.current()) == multiset(dedup_results(rows(spark, seen)))
     # The conflict on key a restores both exact repeats of its first text.
     assert store.current().where(F.col("sample_num") == "20240101a").count() == 3
@@ -130,47 +130,72 @@ def test_late_field_results_revise_screened_verdicts(spark, data_dir):
     headers, analytes = t.qc_samples, t.analytes
     state = ss.screening_state(spark, tempfile.mkdtemp(prefix="aquaqc-screen-"), headers, analytes)
     empty_results = spark.createDataFrame([], LAB_TABLES["results"])
-    assert ss.apply_entries(state, ss.as_entries(qc_results=t.qc_results), 0, headers, analytes)
+    ss.apply_entries(state, ss.as_entries(qc_results=t.qc_results), 0, headers, analytes)
     qc_only = build_chemistry(t.qc_results, headers, empty_results, analytes).screened
     assert multiset(state.current()) == multiset(qc_only)
-    assert ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
+    ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
     full = build_chemistry(t.qc_results, headers, t.results, analytes).screened
     assert multiset(state.current()) == multiset(full)
     assert multiset(qc_only) != multiset(full)
-    assert not ss.apply_entries(state, ss.as_entries(results=t.results), 1, headers, analytes)
 
 
 def test_a_new_stream_on_existing_state_loses_nothing(spark):
     store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
     first, second = [("a", "A", 1.0, 2)], [("b", "B", 2.0, 3)]
-    assert merge_batch(store, rows(spark, first), 0, "one checkpoint")
-    assert merge_batch(store, rows(spark, second), 0, "another checkpoint")
+    merge_batch(store, rows(spark, first), 0, "one checkpoint")
+    merge_batch(store, rows(spark, second), 0, "another checkpoint")
     assert multiset(store.current()) == multiset(dedup_results(rows(spark, first + second)))
 
 
-def test_backfill_resumes_within_a_year(spark):
+def test_backfill_merges_years_that_have_grown(spark):
     store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
-    early = [("a", "A", 1.0, 2), ("b", "B", 2.0, 3)]
-    late = [("a", "C", 3.0, 9), ("c", "D", 4.0, 10)]
-    backfill(spark, rows(spark, early), store)
-    assert multiset(backfill(spark, rows(spark, early + late), store)) == \
-        multiset(dedup_results(rows(spark, early + late)))
+    early = rows(spark, [("a", "A", 1.0, 2), ("b", "B", 2.0, 3)])
+    # New rows with the latest entry time so far, an earlier one, and none.
+    late = rows(spark, [("a", "C", 3.0, 3), ("c", "D", 4.0, 1)])
+    undated = rows(spark, [("d", "E", 5.0, 1)]).withColumn("entered_at", F.lit(None).cast("timestamp_ntz"))
+    backfill(spark, early, store)
+    whole = early.union(late).union(undated)
+    assert multiset(backfill(spark, whole, store)) == multiset(dedup_results(whole))
+    assert merged_years(store) == {2024: 4, None: 1}
 
 
-def test_a_stop_before_the_commit_is_repaired_by_the_next_run(spark, monkeypatch):
+def test_a_stopped_batch_is_repaired_by_its_repetition(spark):
     store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
-    merge_batch(store, rows(spark, [("a", "A", 1.0, 2)]), 0)
+    first, second = [("a", "A", 1.0, 2)], [("x", "X", 1.0, 3), ("a", "B", 2.0, 3)]
+    merge_batch(store, rows(spark, first), 0)
 
-    def stop(commit):
+    def stop(received):
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as m:
-        m.setattr(store, "_commit", stop)
-        with pytest.raises(KeyboardInterrupt):
-            merge_batch(store, rows(spark, [("x", "X", 1.0, 3), ("a", "B", 2.0, 3)]), 1)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply(rows(spark, second), "batches", 1, stop)
     assert [r["sample_num"] for r in store.current().collect()] == ["20240101a"]
-    merge_batch(store, rows(spark, [("b", "B", 2.0, 3)]), 0, "other rows")
-    assert multiset(store.current()) == multiset(dedup_results(rows(spark, [("a", "A", 1.0, 2), ("b", "B", 2.0, 3)])))
+    merge_batch(store, rows(spark, second), 1)
+    assert multiset(store.current()) == multiset(dedup_results(rows(spark, first + second)))
+
+
+def test_a_batch_leaves_the_files_of_other_months(spark):
+    root = tempfile.mkdtemp(prefix="aquaqc-merge-")
+    store = curated_results(spark, root)
+    january = rows(spark, [("a", "A", 1.0, 2)])
+    march = january.withColumn("sample_num", F.lit("20240305b"))
+    # An id without a real day, and no id at all.
+    undated = january.withColumn("sample_num", F.lit("20249999c")).union(
+        january.withColumn("sample_num", F.lit(None).cast("string")))
+
+    def files():
+        return {m: set(os.listdir(os.path.join(root, "current", m)))
+                for m in os.listdir(os.path.join(root, "current")) if m.startswith("part=")}
+
+    assert store.current().count() == 0
+    merge_batch(store, january.union(march).union(undated), 0)
+    before = files()
+    merge_batch(store, march.withColumn("text_value", F.lit("B")), 1)
+    changed = {m for m, names in files().items() if names != before[m]}
+    assert len(before) == 3 and changed == {"part=202403"}
+    assert store.current().count() == 5
+    merge_batch(store, undated, 2)
+    assert store.current().count() == 5
 
 
 def test_a_second_report_leaves_nothing_of_the_first(spark, data_dir):
