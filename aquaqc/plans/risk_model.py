@@ -5,7 +5,8 @@ learns how the QC lab, the field lab, the analyte, the station, the QC type
 and the concentration band relative to the LOQ relate to a failing verdict.
 Pairs sampled before ``train_until`` train the model; later pairs are scored
 as if new, so the held-out score measures how well the model ranks real
-failures.  Every step is a distributed Spark ML stage.
+failures.  Its coefficients tell which labs, analytes, stations and concentrations
+carry the risk.  Every step is a distributed Spark ML stage.
 """
 
 from __future__ import annotations
@@ -40,10 +41,15 @@ def concentration_band(q: Column, f: Column, loq: Column, rules: QCRules) -> Col
 
 
 def training_rows(screened: DataFrame, rules: QCRules = DEFAULT_RULES) -> DataFrame:
-    """Scored replicate pairs (not derived nitrogen) with a label and model features."""
+    """Scored replicate pairs (not derived nitrogen) with a label and model features.
+
+    A replicate without a field value is no pair: it passes for want of a
+    comparison, which says nothing about its lab or analyte.
+    """
     rows = screened.where(
         in_set(F.col("qc_type"), rules.replicate_types)
         & F.col("qc_failed_overall").isin(PASS, FAIL)
+        & F.col("qc_value").isNotNull() & F.col("field_value").isNotNull()
         & ~F.col("parameter").eqNullSafe(F.lit(rules.total_nitrogen)))
     q, f, loq = F.col("qc_value"), F.col("field_value"), F.col("qc_loq")
     return rows.select(
@@ -83,6 +89,23 @@ def score_pairs(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def risk_factors(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """How much each lab, analyte, station, QC type and concentration band adds to the risk.
+
+    ``log_odds`` is the model's coefficient, with all other features held equal;
+    ``pairs`` and ``failed`` are what ``rows`` show without that correction.
+    """
+    *indexers, encoder, _, regression = model.stages
+    levels, start = [], 0
+    for name, indexer, size in zip(CATEGORICAL, indexers, encoder.categorySizes):
+        levels += [(name, level, float(regression.coefficients[start + i])) for i, level in enumerate(indexer.labels)]
+        start += size
+    effects = rows.sparkSession.createDataFrame(levels, "feature string, level string, log_odds double")
+    seen = rows.unpivot("label", list(CATEGORICAL), "feature", "level").groupBy("feature", "level").agg(
+        F.count("*").alias("pairs"), F.sum("label").cast("long").alias("failed"))
+    return seen.join(effects, ["feature", "level"])
+
+
 def held_out_auc(model: PipelineModel, rows: DataFrame, train_until: dt.date = DEFAULT_TRAIN_UNTIL) -> float:
     """Area under the ROC curve on pairs sampled after ``train_until``."""
     test = model.transform(rows.where(F.col("sampled_on") > F.lit(train_until)))
@@ -99,3 +122,11 @@ def qc_failure_risk_model(spark: SparkSession, tables_dir: str, window: DateWind
                        "risk_rows")
     model = fit_risk_model(rows, train_until)
     return score_pairs(model, rows.where(F.col("sampled_on") > F.lit(train_until)))
+
+
+def qc_failure_risk_factors(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
+                            rules: QCRules = DEFAULT_RULES) -> DataFrame:
+    """What raises or lowers the risk that a replicate pair fails, learned from all pairs; highest risk first."""
+    rows = materialize(training_rows(screened_pairs(spark, tables_dir, window, rules), rules), "risk_rows")
+    factors = risk_factors(risk_pipeline().fit(rows), rows)
+    return factors.orderBy(F.desc("log_odds"), "feature", "level")

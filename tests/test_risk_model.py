@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from aquaqc.config import DEFAULT_RULES, FAIL, PASS
 from aquaqc.plans import risk_model
 from aquaqc.plans.chemistry import screen_chemistry
 from aquaqc.session import materialize
@@ -30,6 +31,24 @@ def test_model_learns_a_failing_lab(spark):
     by_lab = {r["qc_lab_id"]: r["p"] for r in scored.groupBy("qc_lab_id").agg(
         F.avg("fail_probability").alias("p")).collect()}
     assert by_lab["CL03"] > by_lab["CL01"] and by_lab["CL03"] > by_lab["CL02"]
+    known = df.where(F.col("sampled_on") <= F.lit(cut))
+    factors = {(r["feature"], r["level"]): r for r in risk_model.risk_factors(model, known).collect()}
+    assert len(factors) == 8  # three labs, and one level of each other feature
+    worst = max(factors.values(), key=lambda r: r["log_odds"])
+    assert (worst["feature"], worst["level"]) == ("qc_lab_id", "CL03")
+    assert worst["pairs"] == known.where("qc_lab_id = 'CL03'").count()
+    assert worst["failed"] == known.where("qc_lab_id = 'CL03' and label = 1").count()
+    assert factors["qc_lab_id", "CL01"]["log_odds"] < 0 < worst["log_odds"]
+
+
+def test_replicates_without_a_field_value_are_no_evidence(spark):
+    kind = sorted(DEFAULT_RULES.replicate_types)[0]
+    screened = spark.createDataFrame(
+        [("L1", "20240101Q", "00010", "X", kind, "CL01", "LAB", 1.0, field, 0.1, verdict)
+         for field, verdict in ((1.0, PASS), (9.0, FAIL), (None, PASS))],
+        "loc_id string, qc_sample string, storet_num string, parameter string, qc_type string, qc_lab_id string, "
+        "field_lab_id string, qc_value double, field_value double, qc_loq double, qc_failed_overall string")
+    assert sorted(r["label"] for r in risk_model.training_rows(screened).collect()) == [0.0, 1.0]
 
 
 def test_held_out_ranking_beats_chance_on_lab_tables(spark):
