@@ -98,7 +98,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     for k in (4, 3):
         near = (F.bit_count(differ.bitwiseAND(chain[k])) <= k * max_bits // n) & near
     met = (F.col("start") == F.col("start_b")) & (F.col("key") == F.col("key_b")) & (F.col("a") < F.col("b"))
-    return left.join(right, met & near).select("a", "b").distinct()
+    # Spark judges both sides by the file's size, but they have many rows for each fingerprint: too many to broadcast.
+    return left.join(right.hint("merge"), met & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
