@@ -82,6 +82,13 @@ def test_simhash_links_equal_brute_force(spark):
     assert len(wanted) > 100 and {(r["a"], r["b"]) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_link_search_is_not_broadcast(spark, tmp_path):
+    spark.range(100).selectExpr("xxhash64(id) as print").write.parquet(f"{tmp_path}/prints")
+    links = simhash.near_links(spark.read.parquet(f"{tmp_path}/prints"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(docs, none):
     found = {(r["doc_id"], r["print"]): r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     group = {i: c for (i, _), c in found.items()}
