@@ -8,6 +8,7 @@ from aquaqc.config import DEFAULT_RULES, DateWindow
 from aquaqc.functions.dates import filter_window, sample_date
 from aquaqc.operators import chemistry as chem
 from aquaqc.operators.dedup import keep_conflicts
+from aquaqc.operators.joins import mark_matches
 from aquaqc.schemas import LAB_TABLES
 
 
@@ -70,6 +71,28 @@ def test_dedup_matches_null_keys_together(spark):
     assert out.count() == 1
 
 
+def test_marks_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, null, string(id)) as k", "id")
+    keys = spark.range(0, 20_000, 10).selectExpr("if(id = 0, null, string(id)) as k")
+    marked = mark_matches(rows, keys, ["k"], "near")
+    assert marked.columns == ["k", "id", "near"] and marked.count() == 20_000
+    assert marked.where("id % 10 = 0 and near").count() == 2_000
+    assert marked.where("id % 10 != 0 and near").count() < 2_000
+    assert mark_matches(rows, keys.limit(0), ["k"], "near").where("near").count() == 0
+
+
+def test_rows_of_unrepeated_keys_are_not_moved(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = spark.createDataFrame([("a", "X"), ("b", "Y"), ("b", "Y"), ("c", "Y"), ("c", "Z")], "k string, t string")
+        out = keep_conflicts(df, ["k"], ["t"])
+        assert "LeftAnti" not in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, out.collect())) == [("a", "X"), ("b", "Y"), ("c", "Y"), ("c", "Z")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def unit_pairs(spark, rows):
     schema = "units_qc string, units_field string, qc_value double, field_value double, qc_loq double, field_loq double"
     return spark.createDataFrame(rows, schema)
