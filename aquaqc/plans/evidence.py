@@ -13,7 +13,7 @@ from aquaqc.operators.asof import last_before
 from aquaqc.operators.calibration import sensor_rule_table
 from aquaqc.operators.chemistry import RESULT_KEYS, RESULT_TEXTS
 from aquaqc.operators.dedup import keep_conflicts
-from aquaqc.operators.joins import null_safe_join
+from aquaqc.operators.joins import mark_matches, null_safe_join
 from aquaqc.plans.calibration import latest_calibration
 from aquaqc.plans.chemistry import screened_pairs
 from aquaqc.session import fresh_folder, materialize
@@ -56,6 +56,23 @@ def calibration_evidence(latest: DataFrame, rules: QCRules) -> DataFrame:
         "sample_date", "storet_num", F.lit(rules.field_lab).alias("lab_id"), F.col("status").alias("calibration_status"))
 
 
+def attach_sample_evidence(results: DataFrame, replicates: DataFrame, blanks: DataFrame) -> DataFrame:
+    """Add the verdicts of replicates and blanks to field results, which have a ``sample_date``.
+
+    Few station days have QC samples.  Only their results are moved to join the evidence; all
+    others stay where they are.  Both tables of evidence are read twice, so they should be written.
+    """
+    day = ["loc_id", "storet_num", "sample_date"]
+    days = replicates.withColumn("sample_date", sample_date(F.col("sample_num"))).select(*day).unionByName(
+        blanks.select(*day))
+    marked = mark_matches(results, days, day, "__near")
+    near = null_safe_join(marked.where("__near"), replicates, RESULT_KEYS)
+    near = null_safe_join(near, blanks, day)
+    others = marked.where("not __near").withColumns(
+        {verdict: F.lit(None).cast("string") for verdict in ("replicate_status", "blank_status")})
+    return near.unionByName(others).drop("__near")
+
+
 def qualified_field_results(spark: SparkSession, tables_dir: str, window: DateWindow = FULL_HISTORY,
                             rules: QCRules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Every deduplicated field result with what its replicates, blanks and sensor calibration say of it.
@@ -72,8 +89,7 @@ def qualified_field_results(spark: SparkSession, tables_dir: str, window: DateWi
         latest_calibration(spark, tables_dir, window, rules), rules), "calibrations")
     results = keep_conflicts(filter_window(t.results, "sample_num", window), RESULT_KEYS, RESULT_TEXTS,
                              flag="conflicting").withColumn("sample_date", sample_date(F.col("sample_num")))
-    results = null_safe_join(results, replicates, RESULT_KEYS)
-    results = null_safe_join(results, blanks, ["loc_id", "storet_num", "sample_date"])
+    results = attach_sample_evidence(results, replicates, blanks)
     results = results.join(calibrations, ["sample_date", "storet_num", "lab_id"], "left")
     status = worst(F.col("replicate_status"), F.col("blank_status"), F.col("calibration_status"))
     qualified = results.withColumn("qc_status", status).select(*QUALIFIED_COLUMNS)
