@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from aquaqc.llm.corpus import in_parts, read_table, text_or_empty
 from aquaqc.llm.pieces import Memory, split_pieces
 
-KEPT = 1 << 19  # pairs of tokens that a worker remembers
+KEPT = 1 << 18  # pairs of tokens, and pieces of texts, that a worker remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -138,13 +138,17 @@ class PrefixEncoder:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else self.ids(self.append(data, []))
 
+    def forget(self) -> None:
+        self.pairs.clear()
+        self.halves.cache_clear()
+
 
 class TextCodec:
     """Whole texts to ids and back; ids are little-endian unsigned 32-bit numbers in one binary."""
 
     def __init__(self, path: str):
         self.encoder = PrefixEncoder(read_ranks(path))
-        self.known = Memory(lambda piece: array("I", self.encoder.encode_piece(piece)).tobytes())
+        self.known = Memory(lambda piece: array("I", self.encoder.encode_piece(piece)).tobytes(), KEPT)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.known.__getitem__, split_pieces(text)))
@@ -152,10 +156,18 @@ class TextCodec:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.encoder.bytes_of.__getitem__, array("I", ids)))
 
+    def forget(self) -> None:
+        """Free the memory of what was worked out; only the vocabulary stays."""
+        self.known.clear()
+        self.encoder.forget()
+
 
 @cache
 def worker_codec(path: str) -> TextCodec:
-    """One for each file and Python worker, so that what it remembers serves all of its tasks."""
+    """One for each file and Python worker, which so reads the vocabulary once.
+
+    A worker goes on to tasks of other stages, so each task ends with ``forget``.
+    """
     return TextCodec(path)
 
 
@@ -165,6 +177,7 @@ def encode_text(text: str | Column, path: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts, in in_parts(batches):
             yield texts.map(worker_codec(path).encode)
+        worker_codec(path).forget()
 
     return encode(text_or_empty(text))
 
@@ -189,6 +202,7 @@ def encode_and_decode(text: str | Column, path: str) -> Column:
         for texts, in in_parts(batches):
             ids = texts.map(worker_codec(path).encode)
             yield pd.DataFrame({"ids": ids, "decoded": ids.map(worker_codec(path).decode)})
+        worker_codec(path).forget()
 
     return both(text_or_empty(text))
 

@@ -104,3 +104,13 @@ def test_stored_ids_decode_to_the_text(spark):
     stored = docs.select("text", prefix_bpe.encode_text("text", RANK_FILE).alias("ids"))
     rows = stored.select("text", prefix_bpe.decode_ids("ids", RANK_FILE).alias("decoded")).collect()
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows)
+
+
+def test_a_worker_keeps_only_the_vocabulary_between_tasks():
+    codec = prefix_bpe.TextCodec(RANK_FILE)
+    texts = odd_texts()
+    ids = [codec.encode(text) for text in texts]
+    assert codec.known and codec.encoder.pairs
+    codec.forget()
+    assert not codec.known and not codec.encoder.pairs and not codec.encoder.halves.cache_info().currsize
+    assert [codec.encode(text) for text in texts] == ids
