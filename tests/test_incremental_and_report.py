@@ -139,6 +139,21 @@ def test_late_field_results_revise_screened_verdicts(spark, data_dir):
     assert multiset(qc_only) != multiset(full)
 
 
+def test_screening_state_has_few_folders_however_many_stations_there_are(spark, data_dir):
+    from aquaqc.sources.tables import LabTables
+    from aquaqc.streaming import screening_stream as ss
+
+    t = LabTables(spark, os.path.join(data_dir, "sf0.001"))
+    root = tempfile.mkdtemp(prefix="aquaqc-screen-")
+    state = ss.screening_state(spark, root, t.qc_samples, t.analytes)
+    one = t.qc_results.limit(1)
+    stations = one.drop("loc_id").crossJoin(spark.range(200).selectExpr("if(id = 0, null, concat('L', id)) as loc_id"))
+    ss.apply_entries(state, ss.as_entries(qc_results=stations), 0, t.qc_samples, t.analytes)
+    assert state.current().select("loc_id").distinct().count() == 200
+    folders = [name for name in os.listdir(os.path.join(root, "current")) if name.startswith("part=")]
+    assert 1 < len(folders) <= ss.LOCATION_GROUPS
+
+
 def test_a_new_stream_on_existing_state_loses_nothing(spark):
     store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
     first, second = [("a", "A", 1.0, 2)], [("b", "B", 2.0, 3)]
