@@ -28,7 +28,7 @@ BACKFILL = "backfill"
 
 def curated_results(spark: SparkSession, root: str) -> StateTable:
     month = month_of(sample_date(F.col("sample_num")))
-    return StateTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA, month, month)
+    return StateTable(spark, root, RESULTS_SCHEMA, RESULTS_SCHEMA, month, month, rows_stay=True)
 
 
 def merge_batch(store: StateTable, batch: DataFrame, batch_id: int | str, stream: str = "batches") -> None:

@@ -213,6 +213,13 @@ def test_a_batch_leaves_the_files_of_other_months(spark):
     assert store.current().count() == 5
 
 
+def test_merged_results_are_written_without_moving_rows(spark, capsys):
+    store = curated_results(spark, tempfile.mkdtemp(prefix="aquaqc-merge-"))
+    store._by_part(rows(spark, [("a", "A", 1.0, 2)])).explain("extended")
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Rebalance" not in plan and "Exchange" not in plan
+
+
 def test_a_second_report_leaves_nothing_of_the_first(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="aquaqc-report-")
