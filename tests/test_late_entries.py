@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from aquaqc.config import FAIL, PASS
 from aquaqc.operators import chemistry as chem
 from aquaqc.plans import chemistry
 from aquaqc.schemas import LAB_TABLES
@@ -48,3 +49,12 @@ def test_screening_with_and_without_late_results_searches_them_once(spark, late_
     changed = chemistry.late_entry_impact(spark, late_partner).collect()
     assert [(r["verdicts"], r["changed"]) for r in changed] == [(1, 1)]
     assert len(searches) == 1
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_comparing_two_cutoffs_searches_field_results_once(spark, late_partner, searches, swapped):
+    cutoffs = [(dt.datetime(2024, 3, 1), PASS), (dt.datetime(2024, 12, 31), FAIL)]
+    (t1, before), (t2, after) = reversed(cutoffs) if swapped else cutoffs
+    changed = chemistry.verdict_changes_between_cutoffs(spark, late_partner, t1=t1, t2=t2).collect()
+    assert [(r["verdicts_t1"], r["verdicts_t2"]) for r in changed] == [(before, after)]
+    assert len(searches) == 1
