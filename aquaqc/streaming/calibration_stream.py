@@ -17,6 +17,7 @@ from aquaqc.functions.dates import filter_window, sample_date
 from aquaqc.operators import calibration as cal
 from aquaqc.operators.chemistry import dedup_results
 from aquaqc.schemas import LAB_TABLES
+from aquaqc.session import materialize
 from aquaqc.streaming.state import StateTable, month_of, trigger_options
 
 RESULTS = LAB_TABLES["results"]
@@ -24,18 +25,22 @@ RESULTS = LAB_TABLES["results"]
 
 def build_sheet(results: DataFrame, analytes: DataFrame, events: DataFrame, window: DateWindow,
                 rules: QCRules) -> DataFrame:
-    spark = results.sparkSession
     readings = cal.sensor_readings(dedup_results(filter_window(results, "sample_num", window)), rules)
-    per_day = cal.day_codes(readings)
+    # A few rows for each day, which the sheet reads several times: written, so that the readings are compared once.
+    return sheet_of_days(materialize(cal.day_codes(readings), "day_codes"), analytes, events, rules)
+
+
+def sheet_of_days(per_day: DataFrame, analytes: DataFrame, events: DataFrame, rules: QCRules) -> DataFrame:
+    """The sheet of the distinct (sample_date, storet_num) pairs that were read."""
     days = cal.sampling_days(per_day, analytes)
-    required = cal.required_sensors(per_day, cal.sensor_rule_table(spark, rules.sensors))
+    required = cal.required_sensors(per_day, cal.sensor_rule_table(per_day.sparkSession, rules.sensors))
     return cal.calibration_sheet(days, cal.latest_calibration(required, events), rules)
 
 
 def sheet_state(spark: SparkSession, root: str, analytes: DataFrame, events: DataFrame,
                 window: DateWindow = FULL_HISTORY, rules: QCRules = DEFAULT_RULES) -> StateTable:
-    empty = spark.createDataFrame([], RESULTS)
-    schema = build_sheet(empty, analytes, events, window, rules).schema
+    no_days = spark.createDataFrame([], "sample_date date, storet_num string")
+    schema = sheet_of_days(no_days, analytes, events, rules).schema
     return StateTable(spark, root, RESULTS, schema, month_of(sample_date(F.col("sample_num"))),
                       month_of(F.col("sample_date")))
 

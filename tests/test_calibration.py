@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from aquaqc.config import DEFAULT_RULES
+from aquaqc.config import DEFAULT_RULES, FULL_HISTORY
 from aquaqc.operators import calibration as cal
+from aquaqc.schemas import LAB_TABLES
 from aquaqc.sources.calibration_logs import calibration_events, parse_sensor_logs, parse_standards
+from aquaqc.streaming.calibration_stream import build_sheet
 
 D = dt.date
 
@@ -137,3 +139,13 @@ def test_calibration_gap_runs_match_brute_force(spark):
                 want.append((sensor, run[0], run[-1], len(run)))
                 run = []
     assert got == sorted(want)
+
+
+def test_the_sheet_of_a_batch_compares_its_readings_once(spark):
+    reading = ("L1", "20240105A", 7.5, "7.5", "00400", "SU", None, "FIELD", None, dt.datetime(2024, 1, 6))
+    analytes = spark.createDataFrame([{"storet_num": "00400", "anl_short": "pH"}], LAB_TABLES["analytes"])
+    events = spark.createDataFrame([("ph", dt.date(2024, 1, 5))], "sensor string, cal_date date")
+    sheet = build_sheet(spark.createDataFrame([reading, reading], LAB_TABLES["results"]), analytes, events,
+                        FULL_HISTORY, DEFAULT_RULES)
+    assert [(r["collected_parameters"], r["ph_status"]) for r in sheet.collect()] == [("pH", "Pass")]
+    assert not [f for f in sheet.inputFiles() if "rows_of_repeated_keys" in f]
